@@ -54,9 +54,12 @@ def json_doc(c) -> Column:
     return F.try_parse_json(col_of(c))
 
 
-def is_json_object(doc: Column) -> Column:
-    """True when a parsed VARIANT holds a JSON object."""
-    return F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
+OBJECT_START = r"^\s*\{"
+
+
+def is_json_object(text: Column, doc: Column) -> Column:
+    """True when ``text`` parsed (as ``doc``) into a JSON object: valid JSON starting with '{'."""
+    return F.coalesce(doc.isNotNull() & text.rlike(OBJECT_START), F.lit(False))
 
 
 def member(doc: Column, key: str) -> Column:
@@ -78,5 +81,5 @@ def envelope_value(raw) -> Column:
     """
     raw = col_of(raw)
     doc = json_doc(raw)
-    wrapped = is_json_object(doc) & member(doc, "value").isNotNull()
+    wrapped = raw.rlike(OBJECT_START) & member(doc, "value").isNotNull()
     return F.when(wrapped, member_text(doc, "value")).otherwise(raw)

@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.times import ntz
+
 from ..functions.ranking import global_rank
 
 
@@ -71,7 +73,7 @@ def controllable_capabilities(caps: DataFrame, devices: DataFrame, capability_ty
 def recent_events(events: DataFrame, devices: DataFrame, as_of: dt.datetime, days: int = 7) -> DataFrame:
     """Events at or after ``as_of`` minus ``days`` (no upper bound), newest first; deviceless ones stay."""
     cutoff = as_of - dt.timedelta(days=days)
-    e = events.filter(F.col("timestamp") >= F.lit(cutoff).cast("timestamp_ntz"))
+    e = events.filter(F.col("timestamp") >= ntz(cutoff))
     d = devices.select(F.col("id").alias("__device_pk"), F.col("device_id").alias("device_key"), "device_name")
     rows = (e.join(d, e.device_id == d.__device_pk, "left")
             .select("id", "event_type", "device_id", "device_key", "device_name", "title", "severity", "timestamp"))

@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.times import ntz
+
 DEFAULT_AS_OF = dt.datetime(2025, 6, 1)
 EVENT_DAYS = 90
 EVENT_SEVERITIES = ("low", "medium")       # severities that expire
@@ -20,7 +22,7 @@ COMMAND_STATUSES = ("acknowledged", "failed")  # finished command states that ex
 
 
 def _cut(as_of: dt.datetime, days: int) -> Column:
-    return F.lit(as_of - dt.timedelta(days=days)).cast("timestamp_ntz")
+    return ntz(as_of - dt.timedelta(days=days))
 
 
 def event_removed(as_of: dt.datetime = DEFAULT_AS_OF) -> Column:
