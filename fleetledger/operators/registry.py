@@ -33,18 +33,29 @@ def discoveries(messages: DataFrame) -> DataFrame:
         .withColumn("mac", canonical_mac("mac_address"))
 
 
-def register_discoveries(devices: DataFrame, disc: DataFrame, default_location: int | None,
-                         auto_assign: bool | None, root: str = TOPIC_ROOT) -> DataFrame:
-    """The registry after all accepted discoveries: all devices, with ``is_new`` and ``touched``.
+def discovery_aggregates(disc: DataFrame) -> DataFrame:
+    """Per device key over accepted discoveries: first type code, latest fields, count, first ts.
 
-    Returns the full device schema plus is_new / touched flags.
+    Columns: __key, __type, __l (struct of the latest name, ip_address, mac, firmware_version,
+    ts), __first_ts, __n. Works on a batch or as a streaming aggregation.
     """
     acc = disc.filter(F.col("accepted"))
     order = F.struct("ts", "msg_id")
     latest = F.max_by(F.struct("device_name", "ip_address", "mac", "firmware_version", "ts"), order)
-    per_key = acc.groupBy(F.col("device_id").alias("__key")).agg(
+    return acc.groupBy(F.col("device_id").alias("__key")).agg(
         F.min_by(F.col("device_type_code"), order).alias("__type"),
         latest.alias("__l"), F.min("ts").alias("__first_ts"), F.count(F.lit(1)).alias("__n"))
+
+
+def register_discoveries(devices: DataFrame, disc: DataFrame, default_location: int | None,
+                         auto_assign: bool | None, root: str = TOPIC_ROOT) -> DataFrame:
+    """The registry after all accepted discoveries: all devices, with ``is_new`` and ``touched``."""
+    return apply_discovery_aggregates(devices, discovery_aggregates(disc), default_location, auto_assign, root)
+
+
+def apply_discovery_aggregates(devices: DataFrame, per_key: DataFrame, default_location: int | None,
+                               auto_assign: bool | None, root: str = TOPIC_ROOT) -> DataFrame:
+    """Merge per-key discovery aggregates into the registry (full outer join on the device key)."""
     j = devices.join(per_key, devices.device_id == per_key.__key, "full_outer")
     stored = F.col("id").isNotNull() | F.col("device_id").isNotNull()
     touched = F.col("__key").isNotNull()
