@@ -89,3 +89,11 @@ def notification_outbox(spark: SparkSession, root: str, base_url: str = acc.DEFA
 def validate_requests(spark: SparkSession, root: str) -> DataFrame:
     """All validation failures of each account request."""
     return acc.validate_requests(Tables(spark, root).api_requests)
+
+
+# Reference SQL (DuckDB dialect) for the profile projection; the tests compare with it.
+USER_PROFILES_SQL = """
+SELECT id, email, nullif(first_name, '') AS first_name, nullif(last_name, '') AS last_name, phone, role,
+       is_email_verified, subscription_expires_at, created_at
+FROM users
+"""

@@ -111,3 +111,55 @@ def device_registry_after_requests(t: Tables) -> DataFrame:
 def apply_device_requests(spark: SparkSession, root: str) -> DataFrame:
     """Whole device API job: the registry after every create, update and delete request."""
     return device_registry_after_requests(Tables(spark, root))
+
+
+# Reference SQL (DuckDB dialect) for the gates and reference resolution; tests compare with it.
+CLASSIFY_AUTH_SQL = """
+SELECT req_id,
+       CASE WHEN "authorization" IS NULL THEN 'no_header'
+            WHEN NOT starts_with("authorization", 'Bearer ') THEN 'bad_scheme'
+            WHEN "authorization" = 'Bearer ' THEN 'empty_token'
+            WHEN verify_error IS NULL THEN 'ok'
+            WHEN contains(verify_error, 'expiré') THEN 'expired'
+            WHEN contains(verify_error, 'invalide') THEN 'invalid'
+            ELSE 'error' END AS outcome,
+       CAST(CASE WHEN "authorization" IS NOT NULL AND starts_with("authorization", 'Bearer ')
+                      AND "authorization" <> 'Bearer ' AND verify_error IS NULL THEN NULL
+                 WHEN "authorization" IS NOT NULL AND starts_with("authorization", 'Bearer ')
+                      AND "authorization" <> 'Bearer ' AND NOT contains(verify_error, 'expiré')
+                      AND NOT contains(verify_error, 'invalide') THEN 500
+                 ELSE 401 END AS INTEGER) AS status
+FROM (SELECT DISTINCT req_id, "authorization", verify_error FROM api_requests)
+"""
+
+SUBSCRIPTION_GATE_SQL = """
+SELECT r.req_id, r.user_id,
+       CASE WHEN r.user_id IS NULL OR u.id IS NULL OR u.subscription_expires_at IS NULL
+                 OR u.subscription_expires_at < r.ts THEN false ELSE true END AS passed,
+       CASE WHEN r.user_id IS NULL THEN 'unauthenticated' WHEN u.id IS NULL THEN 'unknown_user'
+            WHEN u.subscription_expires_at IS NULL THEN 'no_subscription'
+            WHEN u.subscription_expires_at < r.ts THEN 'expired' END AS reason,
+       u.subscription_expires_at AS expires_at
+FROM (SELECT DISTINCT req_id, ts, method, path, user_id FROM api_requests) r
+LEFT JOIN users u ON u.id = r.user_id
+WHERE (r.method = 'POST' AND r.path = '/api/devices')
+   OR (r.method IN ('PUT', 'DELETE') AND starts_with(r.path, '/api/devices/'))
+"""
+
+ADMIN_GATE_SQL = """
+SELECT r.req_id, r.user_id, reason IS NULL AS passed, reason
+FROM (SELECT r.req_id, r.user_id,
+             CASE WHEN r.user_id IS NULL THEN 'unauthenticated' WHEN u.id IS NULL THEN 'unknown_user'
+                  WHEN NOT coalesce(u.is_active, false) THEN 'inactive'
+                  WHEN NOT coalesce(u.role = 'ADMIN', false) THEN 'not_admin' END AS reason
+      FROM (SELECT DISTINCT req_id, user_id FROM api_requests) r LEFT JOIN users u ON u.id = r.user_id) r
+"""
+
+RESOLVE_DEVICES_SQL = """
+WITH r AS (SELECT DISTINCT req_id, path, split_part(path, '/', -1) AS ref FROM api_requests
+           WHERE starts_with(path, '/api/devices/') AND method IN ('GET', 'PUT', 'DELETE'))
+SELECT r.req_id, r.ref, coalesce(a.id, b.id) AS device_pk, coalesce(a.id, b.id) IS NOT NULL AS found
+FROM r
+LEFT JOIN devices a ON regexp_full_match(r.ref, '[0-9]+') AND a.id = TRY_CAST(r.ref AS BIGINT)
+LEFT JOIN devices b ON NOT regexp_full_match(r.ref, '[0-9]+') AND b.device_id = r.ref
+"""

@@ -97,3 +97,24 @@ def ensure_wallets(spark: SparkSession, root: str) -> DataFrame:
 def decode_requests(spark: SparkSession, root: str) -> DataFrame:
     """Every logged request with its route and decoded body fields."""
     return decode(Tables(spark, root).api_requests)
+
+
+# Reference SQL (DuckDB dialect) for the balance audit; the tests compare the query with it.
+WALLET_BALANCES_SQL = """
+SELECT w.id AS wallet_id, w.balance AS stored,
+       CAST(coalesce(s.implied, 0) AS DECIMAL(15,2)) AS implied,
+       CAST(w.balance - coalesce(s.implied, 0) AS DECIMAL(15,2)) AS difference
+FROM wallets w LEFT JOIN (
+  SELECT wallet_id, sum(CASE WHEN type IN ('DEPOSIT', 'WITHDRAWAL') THEN amount
+                             WHEN type = 'SUBSCRIPTION_PAYMENT' THEN -amount ELSE 0 END) AS implied
+  FROM transactions WHERE status = 'COMPLETED' GROUP BY wallet_id) s ON s.wallet_id = w.id
+"""
+
+ENSURE_WALLETS_SQL = """
+SELECT r.user_id, CAST(0 AS DECIMAL(15,2)) AS balance, 'Ar' AS currency, true AS is_active,
+       min(r.ts) AS created_at
+FROM (SELECT DISTINCT req_id, ts, method, path, user_id FROM api_requests) r
+WHERE r.method = 'GET' AND r.path = '/api/wallet' AND r.user_id IS NOT NULL
+  AND r.user_id IN (SELECT id FROM users) AND r.user_id NOT IN (SELECT user_id FROM wallets)
+GROUP BY r.user_id
+"""

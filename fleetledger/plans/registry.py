@@ -71,3 +71,36 @@ def detect_offline(spark: SparkSession, root: str,
                    timeout_seconds: int = sessions.DEFAULT_TIMEOUT_SECONDS) -> DataFrame:
     """Online sessions per device and the disconnection time after each."""
     return sessions.sessions(sessions.activity(Tables(spark, root).device_messages), timeout_seconds)
+
+
+# Reference SQL (DuckDB dialect) for conformance and orphans; the tests compare with it.
+CONFORM_DEVICES_SQL = """
+SELECT d.id, coalesce(d.device_type_id, t.id) AS device_type_id, d.manufacturer, d.is_online, d.is_enabled,
+       d.device_type_id IS NULL AND t.id IS NOT NULL AS backfilled
+FROM devices d LEFT JOIN device_types t ON t.type_code = d.device_type_code
+"""
+
+FIND_ORPHANS_SQL = """
+SELECT 'device_capabilities' AS child_table, 'device_id' AS fk_column, CAST(id AS VARCHAR) AS child_id,
+       CAST(device_id AS VARCHAR) AS missing_value
+FROM device_capabilities WHERE device_id IS NOT NULL AND device_id NOT IN (SELECT id FROM devices)
+UNION ALL
+SELECT 'device_capabilities', 'capability_type_id', CAST(id AS VARCHAR), CAST(capability_type_id AS VARCHAR)
+FROM device_capabilities WHERE capability_type_id IS NOT NULL
+  AND capability_type_id NOT IN (SELECT id FROM capability_types)
+UNION ALL
+SELECT 'devices', 'device_type_id', CAST(id AS VARCHAR), CAST(device_type_id AS VARCHAR)
+FROM devices WHERE device_type_id IS NOT NULL AND device_type_id NOT IN (SELECT id FROM device_types)
+UNION ALL
+SELECT 'system_events', 'device_id', CAST(id AS VARCHAR), CAST(device_id AS VARCHAR)
+FROM system_events WHERE device_id IS NOT NULL AND device_id NOT IN (SELECT id FROM devices)
+UNION ALL
+SELECT 'device_commands', 'device_id', CAST(id AS VARCHAR), CAST(device_id AS VARCHAR)
+FROM device_commands WHERE device_id IS NOT NULL AND device_id NOT IN (SELECT id FROM devices)
+UNION ALL
+SELECT 'wallets', 'user_id', id, user_id FROM wallets WHERE user_id IS NOT NULL
+  AND user_id NOT IN (SELECT id FROM users)
+UNION ALL
+SELECT 'transactions', 'wallet_id', id, wallet_id FROM transactions WHERE wallet_id IS NOT NULL
+  AND wallet_id NOT IN (SELECT id FROM wallets)
+"""

@@ -139,3 +139,107 @@ def retention_cleanup(spark: SparkSession, root: str, as_of: dt.datetime = reten
                                                     retention.event_removed(as_of)))
             .unionByName(retention.retention_report("device_commands", t.device_commands.select("created_at", "status"),
                                                     retention.command_removed(as_of))))
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names) stating what
+# the queries above return; the tests compare each query with it.
+
+DEVICE_CATALOG_SQL = """
+SELECT d.id, d.device_id, d.device_name, d.device_type_code, d.device_type_id, t.name AS type_name,
+       d.location_id, d.ip_address, d.mac_address, d.firmware_version, d.is_online, d.last_seen, d.is_enabled
+FROM devices d LEFT JOIN device_types t ON t.id = d.device_type_id
+"""
+
+CAPABILITY_CATALOG_SQL = """
+SELECT c.id, d.device_id, d.device_name, t.name AS type_name, c.capability_code, c.capability_name,
+       c.current_value, c.last_updated, ct.value_type, ct.unit, ct.is_writable, c.display_order,
+       row_number() OVER (ORDER BY d.device_name NULLS FIRST, c.display_order NULLS FIRST,
+                          c.capability_name NULLS FIRST, c.id) AS rank
+FROM device_capabilities c
+JOIN devices d ON d.id = c.device_id
+JOIN device_types t ON t.id = d.device_type_id
+LEFT JOIN capability_types ct ON ct.id = c.capability_type_id
+WHERE c.is_visible AND d.is_enabled
+"""
+
+CONTROLLABLE_CAPABILITIES_SQL = """
+SELECT c.id, d.device_id, d.device_name, c.capability_code, c.capability_name, c.current_value,
+       ct.value_type, ct.unit, ct.min_value, ct.max_value, d.command_topic
+FROM device_capabilities c
+JOIN devices d ON d.id = c.device_id
+JOIN capability_types ct ON ct.id = c.capability_type_id
+WHERE c.is_visible AND d.is_enabled AND d.is_online AND ct.is_writable
+"""
+
+RECENT_EVENTS_SQL = """
+SELECT e.id, e.event_type, e.device_id, d.device_id AS device_key, d.device_name, e.title, e.severity,
+       e.timestamp, row_number() OVER (ORDER BY e.timestamp DESC, e.id DESC) AS rank
+FROM system_events e LEFT JOIN devices d ON d.id = e.device_id
+WHERE e.timestamp >= TIMESTAMP '2025-06-01 00:00:00' - INTERVAL 7 DAY
+"""
+
+LIST_DEVICES_SQL = """
+SELECT id, device_id, device_name, row_number() OVER (ORDER BY device_name NULLS FIRST, id) AS rank,
+       count(*) OVER () AS total
+FROM devices
+"""
+
+PENDING_COMMANDS_SQL = """
+SELECT id, device_id, capability_code, command_name, command_value, created_at,
+       row_number() OVER (ORDER BY created_at NULLS LAST, id) AS rank
+FROM device_commands WHERE status = 'pending'
+"""
+
+EXPIRE_EVENTS_SQL = """
+SELECT id, event_type, device_id, severity, timestamp FROM system_events
+WHERE NOT coalesce(timestamp < TIMESTAMP '2025-06-01 00:00:00' - INTERVAL 90 DAY
+                   AND severity IN ('low', 'medium'), false)
+"""
+
+EXPIRE_COMMANDS_SQL = """
+SELECT id, device_id, status, created_at FROM device_commands
+WHERE NOT coalesce(created_at < TIMESTAMP '2025-06-01 00:00:00' - INTERVAL 30 DAY
+                   AND status IN ('acknowledged', 'failed'), false)
+"""
+
+READING_VERDICTS_SQL = """
+WITH r AS (SELECT DISTINCT msg_id, ts, device_id, capability_code, value, quality
+           FROM device_messages WHERE kind = 'reading'),
+k AS (SELECT d.id AS device_pk, d.device_id AS dkey, c.id AS cap_id, c.capability_code AS code
+      FROM devices d JOIN device_capabilities c ON c.device_id = d.id),
+v AS (SELECT r.*, k.cap_id, k.device_pk,
+             CASE WHEN r.quality IS NOT NULL AND r.quality NOT IN ('good', 'bad', 'uncertain', 'timeout')
+                       THEN 'bad_quality'
+                  WHEN k.cap_id IS NULL THEN 'unknown_capability'
+                  WHEN r.value IS NULL THEN 'null_value' END AS reason
+      FROM r LEFT JOIN k ON k.dkey = r.device_id AND k.code = r.capability_code)
+"""
+
+INGEST_READINGS_SQL = READING_VERDICTS_SQL + """
+SELECT msg_id, ts, cap_id AS device_capability_id, reason IS NULL AS accepted, reason, value,
+       CASE WHEN reason = 'bad_quality' THEN NULL ELSE coalesce(quality, 'good') END AS quality
+FROM v
+"""
+
+CURRENT_VALUES_SQL = READING_VERDICTS_SQL + """
+, latest AS (SELECT cap_id, arg_max(value, (ts, msg_id)) AS value, max(ts) AS ts
+             FROM v WHERE reason IS NULL GROUP BY cap_id)
+SELECT c.id, CASE WHEN l.cap_id IS NULL THEN c.current_value ELSE l.value END AS current_value,
+       CASE WHEN l.cap_id IS NULL THEN c.last_updated ELSE l.ts END AS last_updated
+FROM device_capabilities c LEFT JOIN latest l ON l.cap_id = c.id
+"""
+
+DEVICE_LIVENESS_SQL = READING_VERDICTS_SQL + """
+, seen AS (SELECT device_pk, max(ts) AS ts FROM v WHERE reason IS NULL GROUP BY device_pk)
+SELECT d.id, d.device_id, CASE WHEN s.device_pk IS NULL THEN d.last_seen ELSE s.ts END AS last_seen,
+       CASE WHEN s.device_pk IS NULL THEN d.is_online ELSE true END AS is_online,
+       s.device_pk IS NOT NULL AS changed
+FROM devices d LEFT JOIN seen s ON s.device_pk = d.id
+"""
+
+EXPIRE_HISTORY_SQL = READING_VERDICTS_SQL + """
+, n AS (SELECT max(TRY_CAST(trim(setting_value) AS INTEGER)) AS days FROM system_settings
+        WHERE setting_key = 'history_retention_days')
+SELECT msg_id, cap_id AS device_capability_id, value, ts FROM v, n
+WHERE reason IS NULL AND NOT coalesce(ts < TIMESTAMP '2025-06-01 00:00:00' - to_days(n.days), false)
+"""
