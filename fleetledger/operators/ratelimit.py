@@ -49,15 +49,16 @@ def limited_hits(api_requests: DataFrame) -> DataFrame:
                                                                                       "limiter")
 
 
-def fold_hits(pdf: pd.DataFrame, state: tuple | None) -> tuple[pd.DataFrame, tuple | None]:
+def fold_hits(pdf: pd.DataFrame, state: tuple | None, limits: dict | None = None) -> tuple[pd.DataFrame, tuple | None]:
     """Apply sorted hits of one or more keys; ``state`` is (key, window_start_us, count)."""
+    limits_by_name = limits or LIMITS
     n = len(pdf)
     starts = [0] * n
     hit_no = [0] * n
     refused = [False] * n
     keys = list(zip(pdf["ip"].tolist(), pdf["limiter"].tolist()))
     ts = pdf["ts_us"].tolist()
-    limits = [LIMITS[k[1]] for k in keys]
+    limits = [limits_by_name[k[1]] for k in keys]
     cur_key, start, count = state if state else (None, None, 0)
     for i in range(n):
         if keys[i] != cur_key:
@@ -77,18 +78,21 @@ def fold_hits(pdf: pd.DataFrame, state: tuple | None) -> tuple[pd.DataFrame, tup
 OUT_SCHEMA = "req_id long, ip string, limiter string, window_start_us long, hit_no long, refused boolean"
 
 
-def _fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    state = None
-    for pdf in batches:
-        out, state = fold_hits(pdf, state)
-        yield out
+def _fold_partition(limits: dict):
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        state = None
+        for pdf in batches:
+            out, state = fold_hits(pdf, state, limits)
+            yield out
+    return fold
 
 
-def rate_limit(hits: DataFrame) -> DataFrame:
+def rate_limit(hits: DataFrame, limits: dict | None = None) -> DataFrame:
     """One row per limited hit: req_id, ip, limiter, window_start, hit_no, refused."""
+    limits = dict(limits or LIMITS)
     n = int(hits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     prepared = hits.select("req_id", "ip", "limiter", micros(F.col("ts")).alias("ts_us"))
     ordered = prepared.repartition(n, "ip", "limiter").sortWithinPartitions("ip", "limiter", "ts_us", "req_id")
-    folded = ordered.mapInPandas(_fold_partition, OUT_SCHEMA)
+    folded = ordered.mapInPandas(_fold_partition(limits), OUT_SCHEMA)
     return folded.select("req_id", "ip", "limiter", from_micros(F.col("window_start_us")).alias("window_start"),
                          "hit_no", "refused")
