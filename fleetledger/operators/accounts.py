@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.emails import email_key, normalize_email
 from ..sources.requests import decode_bodies, field, field_falsy, has_field, last_segment, request_rows
 
+
 AUTH = "/api/auth"
 TOKEN_LIFETIMES = {  # lifetime of each minted token kind
     "OTP": dt.timedelta(minutes=10),

@@ -97,3 +97,50 @@ SELECT id, email, nullif(first_name, '') AS first_name, nullif(last_name, '') AS
        is_email_verified, subscription_expires_at, created_at
 FROM users
 """
+
+
+def token_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Lifecycle of every minted token at the end of the log.
+
+    status: 'not_issued' (the minting request failed, so the token never existed), 'used',
+    'voided' (superseded by a reissue before use), 'expired', or 'live'. Columns: req_id,
+    kind, token, issued_at, expires_at, status, used_at.
+    """
+    t = Tables(spark, root)
+    tokens = acc.issue_tokens(t.api_requests)
+    end = t.api_requests.agg(F.max("ts").alias("__end"))
+    logins = acc.apply_logins(acc.login_rows(t.api_requests, t.users), _otp_verdicts(t))
+    regs = acc.register_users(t.api_requests, t.users)
+    known = acc.users_by_email(t.users)
+    minting = (logins.select("req_id", "accepted")
+               .unionByName(regs.select("req_id", "accepted")))
+    issue_rows = acc.auth_rows(t.api_requests, "POST", f"{acc.AUTH}/generate-otp").unionByName(
+        acc.auth_rows(t.api_requests, "POST", f"{acc.AUTH}/forgot-password"))
+    issue_ok = issue_rows.join(known, "ekey", "left").select(
+        "req_id", F.col("matched_user").isNotNull().alias("accepted"))
+    issued = minting.unionByName(issue_ok).withColumnRenamed("accepted", "__ok").withColumnRenamed("req_id", "__rid")
+    otp_uses = _otp_verdicts(t).filter(F.col("accepted") & (F.col("source") == "verify"))
+    verify_rows = acc.auth_rows(t.api_requests, "POST", f"{acc.AUTH}/verify-otp").select(
+        F.col("req_id").alias("__vr"), "ts", acc.field("code").alias("__code"))
+    otp_used = otp_uses.join(verify_rows, otp_uses.req_id == verify_rows.__vr).select(
+        F.col("__code").alias("__tok"), F.col("ts").alias("__used"))
+    reset_used = acc.redeem_resets(t.api_requests, t.users).filter("accepted").join(
+        acc.auth_rows(t.api_requests, "POST", f"{acc.AUTH}/reset-password").select(
+            F.col("req_id").alias("__rr"), acc.field("token").alias("__tok")),
+        F.col("req_id") == F.col("__rr")).select("__tok", F.col("ts").alias("__used"))
+    verify_used = acc.verify_emails(t.api_requests, regs).filter("accepted").join(
+        acc.request_rows(t.api_requests, "req_id", "path").select(
+            F.col("req_id").alias("__er"), acc.last_segment(F.col("path")).alias("__tok")),
+        F.col("req_id") == F.col("__er")).select("__tok", F.col("ts").alias("__used"))
+    used = otp_used.unionByName(reset_used).unionByName(verify_used).groupBy("__tok").agg(
+        F.min("__used").alias("__used"))
+    j = tokens.join(issued, tokens.req_id == issued.__rid, "left").join(used, tokens.token == used.__tok, "left")
+    j = j.join(F.broadcast(end), how="inner")
+    status = (F.when(F.col("__rid").isNotNull() & ~F.col("__ok"), F.lit("not_issued"))
+              .when(F.col("__used").isNotNull(), F.lit("used"))
+              .when(F.col("superseded_at").isNotNull() & (F.col("superseded_at") < F.col("expires_at")),
+                    F.lit("voided"))
+              .when(F.col("expires_at") < F.col("__end"), F.lit("expired"))
+              .otherwise(F.lit("live")))
+    return j.select("req_id", "kind", "token", "issued_at", "expires_at", status.alias("status"),
+                    F.col("__used").alias("used_at"))

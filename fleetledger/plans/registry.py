@@ -104,3 +104,42 @@ UNION ALL
 SELECT 'transactions', 'wallet_id', id, wallet_id FROM transactions WHERE wallet_id IS NOT NULL
   AND wallet_id NOT IN (SELECT id FROM wallets)
 """
+
+
+def stamp_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Rows touched by a batch of discoveries and readings, with updated_at and new ids.
+
+    Every touched row gets ``updated_at`` = the latest message time that touched it, even
+    when no value changed; devices first seen in the batch get ids above the stored
+    maximum in order of first announcement. Columns: table_name, id, device_key, is_new,
+    updated_at.
+    """
+    from ..functions.ranking import global_rank
+    from ..operators import telemetry
+
+    t = Tables(spark, root)
+    reg = registry_after_discoveries(t)
+    stored_max = t.devices.agg(F.coalesce(F.max("id"), F.lit(0)).alias("__max"))
+    new = reg.filter(F.col("is_new"))
+    ranked = global_rank(new.select("device_id", "created_at"), [F.col("created_at"), F.col("device_id")],
+                         rank_col="__n")
+    # One-row frame (the stored maximum id) joined to each new device.
+    new_ids = ranked.join(F.broadcast(stored_max), how="inner").select(
+        F.lit("devices").alias("table_name"), (F.col("__max") + F.col("__n")).alias("id"),
+        F.col("device_id").alias("device_key"), F.lit(True).alias("is_new"), F.col("created_at").alias("updated_at"))
+    accepted = telemetry.accepted_readings(telemetry.reading_verdicts(t.device_messages, t.devices,
+                                                                      t.device_capabilities))
+    seen = accepted.groupBy(F.col("device_pk").alias("id")).agg(F.max("ts").alias("__r"))
+    known = reg.filter(F.col("touched") & ~F.col("is_new")).select("id", "device_id",
+                                                                    F.col("updated_at").alias("__d"))
+    devices = known.join(seen, "id", "full_outer").join(t.devices.select("id", F.col("device_id").alias("__k")),
+                                                        "id", "left")
+    touched_devices = devices.select(F.lit("devices").alias("table_name"), "id",
+                                     F.coalesce(F.col("device_id"), F.col("__k")).alias("device_key"),
+                                     F.lit(False).alias("is_new"),
+                                     F.greatest(F.col("__d"), F.col("__r")).alias("updated_at"))
+    caps = accepted.groupBy(F.col("device_capability_id").alias("id")).agg(F.max("ts").alias("updated_at"))
+    touched_caps = caps.select(F.lit("device_capabilities").alias("table_name"), "id",
+                               F.lit(None).cast("string").alias("device_key"), F.lit(False).alias("is_new"),
+                               "updated_at")
+    return new_ids.unionByName(touched_devices).unionByName(touched_caps)
