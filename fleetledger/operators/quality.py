@@ -93,25 +93,34 @@ def _violation(df: DataFrame, table: str, rule: str, column: str, value) -> Data
                      value.cast("string").alias("value"))
 
 
+def _row_rules(table: str):
+    """(rule, column, failing condition, reported value) for the per-row checks of a table."""
+    rules = [("not_null", c, F.col(c).isNull(), F.lit(None).cast("string")) for c in NOT_NULL.get(table, ())]
+    rules += [("max_length", c, F.length(c) > n, F.length(c).cast("string"))
+              for c, n in MAX_LENGTH.get(table, {}).items()]
+    rules += [("enum", c, F.col(c).isNotNull() & ~F.col(c).isin(*domain), F.col(c).cast("string"))
+              for (t, c), domain in ENUMS.items() if t == table]
+    return rules
+
+
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """Every NOT NULL, length, enum and uniqueness violation: table, row id, rule, column, value.
 
-    Uniqueness groups by the key and reports each row of a repeated key; NULL keys never
-    collide. The grouping is a partial aggregate, so a hot key adds no skew.
+    Per-row rules are evaluated in one pass per table: each row yields an array of its
+    violations, which is exploded. Uniqueness groups by the key and reports each row of a
+    repeated key; NULL keys never collide. The grouping is a partial aggregate, so a hot
+    key adds no skew.
     """
     parts = []
-    for table, cols in NOT_NULL.items():
-        df = tables[table]
-        for c in cols:
-            parts.append(_violation(df.filter(F.col(c).isNull()), table, "not_null", c, F.lit(None)))
-    for table, limits in MAX_LENGTH.items():
-        df = tables[table]
-        for c, n in limits.items():
-            parts.append(_violation(df.filter(F.length(c) > n), table, "max_length", c, F.length(c)))
-    for (table, c), domain in ENUMS.items():
+    for table in NOT_NULL:
         df = tables[table]
-        parts.append(_violation(df.filter(F.col(c).isNotNull() & ~F.col(c).isin(*domain)), table, "enum", c,
-                                F.col(c)))
+        checks = [F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name"),
+                                        value.alias("value")))
+                  for rule, col, cond, value in _row_rules(table)]
+        found = F.filter(F.array(*checks), lambda x: x.isNotNull())
+        v = df.select(F.col("id").cast("string").alias("row_id"), F.explode(found).alias("__v"))
+        parts.append(v.select(F.lit(table).alias("table_name"), "row_id", "__v.rule", "__v.column_name",
+                              "__v.value"))
     for table, keys in UNIQUE.items():
         df = tables[table]
         for key in keys:
