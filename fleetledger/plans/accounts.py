@@ -144,3 +144,28 @@ def token_audit(spark: SparkSession, root: str) -> DataFrame:
               .otherwise(F.lit("live")))
     return j.select("req_id", "kind", "token", "issued_at", "expires_at", status.alias("status"),
                     F.col("__used").alias("used_at"))
+
+
+def _refresh_chains(t: Tables):
+    from ..operators import sessions_tokens as st
+    logins = acc.apply_logins(acc.login_rows(t.api_requests, t.users), _otp_verdicts(t))
+    regs = acc.register_users(t.api_requests, t.users)
+    changes = st.password_changes(acc.redeem_resets(t.api_requests, t.users),
+                                  acc.change_passwords(t.api_requests, t.users))
+    changes = changes.checkpoint(eager=True)
+    tokens, judged = st.resolve_refresh_chains(t.api_requests, t.users, logins, regs, changes)
+    return st, tokens, judged, changes
+
+
+def rotate_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh and logout verdicts over resolved refresh-token chains."""
+    t = Tables(spark, root)
+    st, _tokens, judged, _changes = _refresh_chains(t)
+    return st.rotate_sessions(st.presenters(t.api_requests), judged)
+
+
+def revoke_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh tokens killed by a password change or reset of their user."""
+    t = Tables(spark, root)
+    st, tokens, judged, changes = _refresh_chains(t)
+    return st.revoke_sessions(tokens, judged, changes)
