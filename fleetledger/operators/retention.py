@@ -41,12 +41,25 @@ def history_removed(retention_days: int | None, as_of: dt.datetime = DEFAULT_AS_
     return F.coalesce(F.col(ts_col) < _cut(as_of, int(retention_days)), F.lit(False))
 
 
+def _kept(time_col: str, cut: Column, flag_col: str, flags) -> Column:
+    # The negation of "time < cut AND flag IN flags" with NULLs kept, written as an OR of
+    # simple predicates so the Parquet scan can evaluate it.
+    return (F.col(time_col).isNull() | (F.col(time_col) >= cut) | F.col(flag_col).isNull()
+            | ~F.col(flag_col).isin(*flags))
+
+
+def history_kept(retention_days: int | None, as_of: dt.datetime = DEFAULT_AS_OF, ts_col: str = "ts") -> Column:
+    if retention_days is None:
+        return F.lit(True)
+    return F.col(ts_col).isNull() | (F.col(ts_col) >= _cut(as_of, int(retention_days)))
+
+
 def expire_events(events: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    return events.filter(~event_removed(as_of))
+    return events.filter(_kept("timestamp", _cut(as_of, EVENT_DAYS), "severity", EVENT_SEVERITIES))
 
 
 def expire_commands(commands: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    return commands.filter(~command_removed(as_of))
+    return commands.filter(_kept("created_at", _cut(as_of, COMMAND_DAYS), "status", COMMAND_STATUSES))
 
 
 def retention_report(table_name: str, df: DataFrame, removed: Column) -> DataFrame:

@@ -114,7 +114,7 @@ def expire_history(spark: SparkSession, root: str, as_of: dt.datetime = retentio
     t = Tables(spark, root)
     days = settings.settings_values(t.system_settings)["history_retention_days"]
     hist = _accepted(t).select("msg_id", "device_capability_id", "value", "ts")
-    return hist.filter(~retention.history_removed(days, as_of))
+    return hist.filter(retention.history_kept(days, as_of))
 
 
 def expire_events(spark: SparkSession, root: str, as_of: dt.datetime = retention.DEFAULT_AS_OF) -> DataFrame:
