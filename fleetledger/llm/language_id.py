@@ -116,7 +116,7 @@ def train(labelled: DataFrame, training_texts: int = TRAINING_TEXTS, **parameter
     chosen = labelled.filter((even < part) & has_letter(F.col("text"))).select(
         F.xxhash64("doc_id", "text").alias("chosen_by"), F.col("lang").alias("label"), "text")
     rows = sorted(chosen.mapInArrow(_features, "chosen_by long, label string, features binary").collect())
-    packed = np.frombuffer(b"".join(row["features"] for row in rows), np.uint8).reshape(len(rows), -1)
+    packed = np.frombuffer(b"".join(row["features"] for row in rows), np.uint8).reshape(len(rows), FEATURES // 8)
     return fit(np.unpackbits(packed, axis=1), [row["label"] for row in rows], **parameters)
 
 
