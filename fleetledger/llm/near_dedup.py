@@ -10,9 +10,12 @@ texts joined by links, directly or through others; its id is its smallest ``doc_
    the weighted Jaccard similarity.
 2. Equal texts are collapsed, so that a text copied a million times is one text from here on.
 3. Signatures are cut into bands. All texts of a bucket are compared with one of them and
-   joined into classes. Only texts of different classes that still share a bucket are then
-   compared with each other, so a large group of alike texts never forms all its pairs.
-4. Each compared pair is verified on its whole texts.
+   joined into classes, which settles most buckets at a cost in proportion to their size.
+4. Buckets that still hold several classes are cut into blocks. A task takes two blocks and
+   finds the overlaps of all their texts by matrix products; only links that join classes
+   leave the task, so no table of pairs exists.
+
+Every comparison covers whole texts and is exact.
 
 Defined cases: a null text or one without words is linked to nothing and is its own class;
 texts of one to four words are linked only to texts of the same words; rows with a null
@@ -35,6 +38,8 @@ from fleetledger.llm.words import blocks, mix, multisets, shingle_hashes
 BANDS = 24
 ROWS = 6
 THRESHOLD = 0.8
+BLOCK_TEXTS = 256
+FEATURES_PER_PRODUCT = 4096
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _LOW48 = np.uint64((1 << 48) - 1)
@@ -124,16 +129,66 @@ def _verify(threshold: float):
     return verify
 
 
+def _texts_of(ids: DataFrame, documents: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the documents that the only column of ``ids`` names."""
+    wanted = ids.toDF("doc_id").distinct()
+    return store(documents.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "compared-texts")
+
+
 def verified_links(pairs: DataFrame, documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Those of the ``pairs`` (a, b: ids of documents) whose whole texts overlap enough."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = store(documents.select("doc_id", "text").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]),
-                  "compared-texts")
+    texts = _texts_of(pairs.select(F.explode(F.array("a", "b"))), documents)
     side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
     return (pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "text_a", "text_b")
             .mapInArrow(_verify(threshold), "a long, b long"))
 
 
+def overlaps(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Shared shingles of every two texts, and the shingles of each; repeats count as often as they occur in both."""
+    hashes, bounds = shingle_hashes(texts)
+    keys, counts = multisets(hashes, bounds)
+    repeat = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    keys = np.repeat(keys, counts)
+    row, feature = (keys >> np.uint64(48)).astype(np.int64), mix((keys & _LOW48) + repeat.astype(np.uint64) * _STEP)
+    _, feature, texts_with = np.unique(feature, return_inverse=True, return_counts=True)
+    column = np.cumsum(texts_with > 1) - 1
+    row, column = row[texts_with[feature] > 1], column[feature[texts_with[feature] > 1]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    shared = np.zeros((len(texts), len(texts)), np.float32)
+    for start in range(0, int(column.max(initial=-1)) + 1, FEATURES_PER_PRODUCT):
+        low, high = np.searchsorted(column, [start, start + FEATURES_PER_PRODUCT])
+        holds = np.zeros((len(texts), FEATURES_PER_PRODUCT), np.float32)
+        holds[row[low:high], column[low:high] - start] = 1
+        shared += holds @ holds.T
+    return shared, np.diff(bounds)
+
+
+def _join_classes(threshold: float):
+    def join_classes(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        ids, classes = (group.column(name).to_numpy().copy() for name in ("text_id", "class"))
+        shared, size = overlaps(group.column("text").chunk(0))
+        linked = shared >= threshold * (size[:, None] + size - shared) - 1e-6
+        links = []
+        for a in range(len(ids)):
+            for b in np.flatnonzero(linked[a, :a] & (classes[:a] != classes[a])).tolist():
+                if classes[a] != classes[b]:
+                    links.append((ids[a], ids[b]))
+                    classes[classes == classes[a]] = classes[b]
+        return pa.table([pa.array([link[k] for link in links], pa.int64()) for k in (0, 1)], ["a", "b"])
+    return join_classes
+
+
+def _links_between_classes(buckets: DataFrame, documents: DataFrame, threshold: float) -> DataFrame:
+    """Links that join different classes of a bucket. ``blocks``: into how many blocks the bucket is cut."""
+    block = F.pmod(F.xxhash64("text_id"), F.col("blocks")).cast("int")
+    cells = (buckets.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "text_id", "class"))
+    texts = _texts_of(buckets.select("text_id"), documents).withColumnRenamed("doc_id", "text_id")
+    return cells.join(texts, "text_id").groupBy("bucket", "low", "high").applyInArrow(_join_classes(threshold), "a long, b long")
+
+
 def near_duplicate_classes(documents: DataFrame, threshold: float = THRESHOLD,
                            bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """One row per row of ``documents``: its ``doc_id`` and its ``class_id``."""
@@ -153,20 +208,12 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = THRESHOLD,
     pairs = store(members.filter((F.col("text_id") != F.col("hub.text_id")) & similar_size("shingles", "hub.shingles"))
                   .select(F.col("hub.text_id").alias("a"), F.col("text_id").alias("b")).distinct(), "pairs")
     links = store(verified_links(pairs, documents, threshold), "links")
-
-    grouped = store(members.select("bucket", "text_id", "shingles")
+    grouped = store(members.select("bucket", "text_id")
                     .join(components(links).withColumnRenamed("node", "text_id"), "text_id", "left")
                     .withColumn("class", F.coalesce("component", "text_id")), "grouped-buckets")
-    mixed = grouped.join(grouped.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"))
-                         .filter("low < high"), "bucket", "left_semi")
-    x, y = (mixed.select("bucket", *(F.col(c).alias(f"{c}_{side}") for c in ("text_id", "shingles", "class")))
-            for side in "xy")
-    rest = store(x.join(y, "bucket")
-                 .filter((F.col("class_x") != F.col("class_y")) & (F.col("text_id_x") < F.col("text_id_y"))
-                         & similar_size("shingles_x", "shingles_y"))
-                 .select(F.col("text_id_x").alias("a"), F.col("text_id_y").alias("b")).distinct()
-                 .join(pairs, ["a", "b"], "left_anti"), "remaining-pairs")
-    classes = components(links.union(verified_links(rest, documents, threshold)))
+    mixed = (grouped.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("n"))
+             .filter("low < high").select("bucket", F.ceil(F.col("n") / BLOCK_TEXTS).cast("int").alias("blocks")))
+    classes = components(links.union(_links_between_classes(grouped.join(mixed, "bucket"), documents, threshold)))
 
     text_classes = (texts.select("key_a", "key_b", "text_id")
                     .join(classes, F.col("text_id") == F.col("node"), "left")
