@@ -9,14 +9,14 @@ from .values import col_of
 
 TOPIC_ROOT = "hearth"
 
-IPV4_SHAPE = r"^[0-9]{1,3}(\.[0-9]{1,3}){3}$"
-HEX_GROUP = r"^[0-9A-Fa-f]{1,4}$"
+IPV4_SHAPE = r"\A[0-9]{1,3}(\.[0-9]{1,3}){3}\z"
+HEX_GROUP = r"\A[0-9A-Fa-f]{1,4}\z"
 # Accepted MAC spellings: colon pairs, dash pairs, dotted groups of four, twelve bare hex digits.
 MAC_SHAPES = (
-    r"^[0-9A-Fa-f]{2}(:[0-9A-Fa-f]{2}){5}$",
-    r"^[0-9A-Fa-f]{2}(-[0-9A-Fa-f]{2}){5}$",
-    r"^[0-9A-Fa-f]{4}\.[0-9A-Fa-f]{4}\.[0-9A-Fa-f]{4}$",
-    r"^[0-9A-Fa-f]{12}$",
+    r"\A[0-9A-Fa-f]{2}(:[0-9A-Fa-f]{2}){5}\z",
+    r"\A[0-9A-Fa-f]{2}(-[0-9A-Fa-f]{2}){5}\z",
+    r"\A[0-9A-Fa-f]{4}\.[0-9A-Fa-f]{4}\.[0-9A-Fa-f]{4}\z",
+    r"\A[0-9A-Fa-f]{12}\z",
 )
 
 
@@ -34,13 +34,15 @@ def ipv4_valid(ip) -> Column:
 
 
 def ipv6_valid(ip) -> Column:
-    """Eight hex groups of 1-4 digits, or fewer with exactly one '::'."""
+    """Eight hex groups of 1-4 digits, or fewer with exactly one '::'; an IPv4 address may stand for the last two."""
     ip = col_of(ip)
+    tail = F.regexp_extract(ip, r":([0-9]{1,3}(?:\.[0-9]{1,3}){3})\z", 1)
+    ip = F.when(tail == "", ip).when(ipv4_valid(tail), F.regexp_replace(ip, r"[0-9.]+\z", "0:0")).otherwise("")
     halves = F.split(ip, "::")
     compressed = F.size(halves) == 2
     groups = F.filter(F.split(ip, ":"), lambda g: g != "")
     edges_ok = ((~ip.startswith(":") | ip.startswith("::")) & (~ip.endswith(":") | ip.endswith("::")))
-    return (ip.rlike(r"^[0-9A-Fa-f:]+$") & ip.contains(":") & (F.size(halves) <= 2) & ~ip.contains(":::")
+    return (ip.rlike(r"\A[0-9A-Fa-f:]+\z") & ip.contains(":") & (F.size(halves) <= 2) & ~ip.contains(":::")
             & edges_ok & F.forall(groups, lambda g: g.rlike(HEX_GROUP))
             & F.when(compressed, F.size(groups) <= 7).otherwise(F.size(groups) == 8))
 

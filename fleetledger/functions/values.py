@@ -82,4 +82,7 @@ def envelope_value(raw) -> Column:
     raw = col_of(raw)
     doc = json_doc(raw)
     wrapped = raw.rlike(OBJECT_START) & member(doc, "value").isNotNull()
-    return F.when(wrapped, member_text(doc, "value")).otherwise(raw)
+    # Parsers normalise numbers (24.0 becomes 24), so the digits are taken from the text if they mean the same number.
+    digits = F.regexp_extract(raw, r'"value"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    as_written = digits.try_cast("double") == F.try_variant_get(doc, "$.value", "double")
+    return F.when(wrapped & as_written, digits).when(wrapped, member_text(doc, "value")).otherwise(raw)

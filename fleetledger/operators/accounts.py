@@ -336,11 +336,11 @@ def validate_requests(api_requests: DataFrame) -> DataFrame:
     checks = [
         rule(k.isin("register", "login", "forgot_password", "generate_otp", "verify_otp"), email_ok, "email"),
         rule(k == "register", _strong(field("password")), "password_strength"),
-        rule((k == "register") & given("firstName"), _len_between(field("firstName"), 2, 50), "first_name_length"),
-        rule((k == "register") & given("lastName"), _len_between(field("lastName"), 2, 50), "last_name_length"),
-        rule((k == "register") & given("phone"), _len_between(field("phone"), 9, 20), "phone_length"),
+        rule((k == "register") & has_field("firstName"), _len_between(field("firstName"), 2, 50), "first_name_length"),
+        rule((k == "register") & has_field("lastName"), _len_between(field("lastName"), 2, 50), "last_name_length"),
+        rule((k == "register") & has_field("phone"), _len_between(field("phone"), 9, 20), "phone_length"),
         rule(k == "login", given("password"), "password_required"),
-        rule((k == "login") & given("otp"), F.length(field("otp")) == 6, "otp_length"),
+        rule((k == "login") & has_field("otp"), F.length(field("otp")) == 6, "otp_length"),
         rule(k == "reset_password", given("token"), "token_required"),
         rule(k == "reset_password", _strong(field("newPassword")), "new_password_strength"),
         rule(k == "refresh", given("refreshToken"), "refresh_token_required"),

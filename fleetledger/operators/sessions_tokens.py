@@ -96,8 +96,11 @@ def rotate_sessions(pres: DataFrame, judged: DataFrame) -> DataFrame:
     """Verdicts of refresh and logout requests: req_id, user_id, accepted, reason."""
     j = judged.select(F.col("req_id").alias("__rid"), "user_id", "consumes", "__live", "__revoked",
                       F.col("expires_at").alias("__exp"))
-    out = pres.join(j, pres.req_id == j.__rid, "left")
-    expired = F.col("__rid").isNotNull() & ~F.col("__revoked") & (F.col("__exp") < F.col("ts"))
+    consumed = judged.filter("consumes").groupBy(F.col("token").alias("__ct")).agg(
+        F.min(F.struct("ts", "req_id")).alias("__c"))
+    out = pres.join(j, pres.req_id == j.__rid, "left").join(consumed, pres.token == consumed.__ct, "left")
+    used_before = F.coalesce(_before(F.col("__c.ts"), F.col("__c.req_id"), F.col("ts"), pres.req_id), F.lit(False))
+    expired = (F.col("__rid").isNotNull() & ~F.col("__revoked") & ~used_before & (F.col("__exp") < F.col("ts")))
     reason = (F.when(F.col("action") == "logout", F.lit(None).cast("string"))
               .when(F.coalesce(F.col("consumes"), F.lit(False)), F.lit(None).cast("string"))
               .when(expired, F.lit("expired"))

@@ -64,13 +64,15 @@ def delete_devices(spark: SparkSession, root: str) -> DataFrame:
     return api.delete_devices(_gated(t), t.devices).select("req_id", "device_pk", "outcome")
 
 
-def delete_dimension(spark: SparkSession, root: str) -> DataFrame:
-    """Removal of every referenced location and every device type."""
+def delete_dimension(spark: SparkSession, root: str, location_ids: list[int] | None = None,
+                     type_ids: list[int] | None = None) -> DataFrame:
+    """Removal of the given locations and device types; by default of all that are in use or stored."""
     t = Tables(spark, root)
-    devices = t.devices
-    locations = devices.filter(F.col("location_id").isNotNull()).select(F.col("location_id").alias("target_id"))
-    types = t.device_types.select(F.col("id").alias("target_id"))
-    return api.delete_dimension(devices, locations, types)
+    ids = lambda wanted: spark.createDataFrame([(i,) for i in wanted], "target_id long")
+    locations = (t.devices.filter("location_id is not null").select(F.col("location_id").alias("target_id"))
+                 if location_ids is None else ids(location_ids))
+    types = t.device_types.select(F.col("id").alias("target_id")) if type_ids is None else ids(type_ids)
+    return api.delete_dimension(t.devices, locations, types)
 
 
 def device_registry_after_requests(t: Tables) -> DataFrame:

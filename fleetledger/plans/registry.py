@@ -121,12 +121,12 @@ def stamp_changes(spark: SparkSession, root: str) -> DataFrame:
     reg = registry_after_discoveries(t)
     stored_max = t.devices.agg(F.coalesce(F.max("id"), F.lit(0)).alias("__max"))
     new = reg.filter(F.col("is_new"))
-    ranked = global_rank(new.select("device_id", "created_at"), [F.col("created_at"), F.col("device_id")],
+    ranked = global_rank(new.select("device_id", "created_at", "updated_at"), [F.col("created_at"), F.col("device_id")],
                          rank_col="__n")
     # One-row frame (the stored maximum id) joined to each new device.
     new_ids = ranked.join(F.broadcast(stored_max), how="inner").select(
         F.lit("devices").alias("table_name"), (F.col("__max") + F.col("__n")).alias("id"),
-        F.col("device_id").alias("device_key"), F.lit(True).alias("is_new"), F.col("created_at").alias("updated_at"))
+        F.col("device_id").alias("device_key"), F.lit(True).alias("is_new"), "updated_at")
     accepted = telemetry.accepted_readings(telemetry.reading_verdicts(t.device_messages, t.devices,
                                                                       t.device_capabilities))
     seen = accepted.groupBy(F.col("device_pk").alias("id")).agg(F.max("ts").alias("__r"))

@@ -19,11 +19,12 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def feed(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A table's files under ``root`` read as a stream with its declared schema."""
-    reader = spark.readStream.schema(schema_of(name)).option("pathGlobFilter", f"{name}.parquet")
+    """A table under ``root``, a file or a folder of files, read as a stream with its declared schema."""
+    reader = spark.readStream.schema(schema_of(name))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(root)
+    # A pattern that matches only the table: a stream takes a plain path for a folder.
+    return reader.parquet(f"{root}/{name}.parque[t]")
 
 
 def snapshot_path(base: str, batch_id: int) -> str:
@@ -31,20 +32,24 @@ def snapshot_path(base: str, batch_id: int) -> str:
 
 
 def read_snapshot(spark: SparkSession, base: str, batch_id: int) -> DataFrame | None:
-    """The snapshot a batch wrote, or None when it does not exist."""
-    if batch_id < 0:
-        return None
+    """The snapshot a batch wrote; None before the first batch. A lost snapshot is an error."""
+    return None if batch_id < 0 else spark.read.parquet(snapshot_path(base, batch_id))
+
+
+def read_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """What a stream has written to ``path``, or None if it had no batch yet."""
     try:
-        return spark.read.parquet(snapshot_path(base, batch_id))
-    except AnalysisException:
-        return None
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def latest_snapshot(spark: SparkSession, base: str) -> DataFrame | None:
     """The snapshot of the highest batch id written under ``base``."""
-    try:
-        all_batches = spark.read.parquet(base)
-    except AnalysisException:
+    all_batches = read_written(spark, base)
+    if all_batches is None:
         return None
     top = all_batches.agg(F.max("batch").alias("b")).first()
     if top is None or top["b"] is None:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators import ledger
 from ..sources.tables import Tables
-from .common import feed, new_run_dir, read_snapshot, snapshot_path
+from .common import feed, new_run_dir, read_snapshot, snapshot_path, read_written
 
 VERDICT_COLUMNS = ("req_id", "wallet_id", "accepted", "reason", "amount", "balance_after")
 
@@ -75,9 +75,8 @@ def stream_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Verdicts of every wallet request, produced batch by batch from the request stream."""
     base = new_run_dir(spark, "stream-ledger")
     run(spark, root, base)
-    try:
-        out = spark.read.parquet(f"{base}/verdicts")
-    except Exception:
+    out = read_written(spark, f"{base}/verdicts")
+    if out is None:
         return spark.createDataFrame([], "req_id bigint, wallet_id string, accepted boolean, reason string, "
                                          "amount decimal(15,2), balance_after decimal(15,2)")
     return out.select(*VERDICT_COLUMNS)
