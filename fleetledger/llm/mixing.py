@@ -55,10 +55,12 @@ def rake(present: np.ndarray, targets: list[np.ndarray], keep: float) -> np.ndar
     return drawn
 
 
-def draw_probabilities(documents: DataFrame, targets: dict[str, dict[str, float]], tokens: Column,
+def draw_probabilities(documents: DataFrame, targets: dict[str, dict[str, float]], sums: DataFrame,
                        keep: float = 0.5) -> DataFrame:
     """Add ``draw_probability``. ``targets``: for each column the wanted share of its values.
 
+    ``sums`` holds the ``tokens`` of every combination of these columns that occurs in ``documents``.
+
     The driver sees one number per combination of the values that ``targets`` names, a size
     that the caller's targets set and the corpus does not change.
     """
@@ -66,7 +68,7 @@ def draw_probabilities(documents: DataFrame, targets: dict[str, dict[str, float]
     group = lambda c: F.when(F.col(c).cast("string").isin(list(targets[c])), F.col(c).cast("string")).otherwise(OTHER)
     groups = {f"_group{k}": group(c) for k, c in enumerate(columns)}
     documents = documents.drop("draw_probability").withColumns(groups)
-    sums = documents.groupBy(*groups).agg(F.sum(tokens).alias("_tokens"), F.count("*").alias("_rows")).collect()
+    sums = sums.withColumns(groups).groupBy(*groups).agg(F.sum("tokens").alias("_tokens")).collect()
     values = [[*targets[c], OTHER] for c in columns]
     index = [{v: k for k, v in enumerate(axis)} for axis in values]
     present = np.zeros([len(axis) for axis in values])
@@ -97,7 +99,7 @@ def text_topic(text: Column) -> Column:
     """A coarse topic by surface: legal notices, contact details, figures, markup or prose."""
     text = F.coalesce(text.cast("string"), F.lit(""))
     return (F.when(text.rlike(r"(?i)\b(licen[sc]e|licensed|copyright|warranty)\b"), "legal")
-            .when(text.rlike(r"[\w.+-]+@[\w-]+\.\w"), "contact")
+            .when(text.rlike(r"[\w.+-]@[\w-]+\.\w"), "contact")
             .when(text.rlike(r"\d{3}"), "figures")
             .when(text.rlike(r"[#*$%&|<>]{3}"), "markup")
             .otherwise("prose"))
@@ -108,9 +110,9 @@ def sample_mixture(documents: DataFrame, keep: float = 0.7, exponent: float = 0.
 
     Tokens are estimated as a quarter of the UTF-8 length. ``keep`` is the part of all tokens to draw.
     """
-    tokens = (F.coalesce(F.octet_length(F.col("text").cast("string")), F.lit(0)) / 4).alias("tokens")
-    documents = documents.withColumns({"_topic": text_topic(F.col("text")), "_tokens": tokens})
-    sums = store(documents.groupBy("source", "lang", "_topic").agg(F.sum("_tokens").alias("tokens")), "mixture-sums")
+    tokens = F.coalesce(F.octet_length(F.col("text").cast("string")), F.lit(0)) / 4
+    documents = documents.withColumn("_topic", text_topic(F.col("text")))
+    sums = store(documents.groupBy("source", "lang", "_topic").agg(F.sum(tokens).alias("tokens")), "mixture-sums")
     targets = {column: tempered_shares(sums, column, exponent) for column in ("source", "lang", "_topic")}
-    mixed = draw_probabilities(documents, targets, F.col("_tokens"), keep)
-    return mixed.withColumn("drawn", draw(mixed, seed)).drop("_topic", "_tokens")
+    mixed = draw_probabilities(documents, targets, sums, keep)
+    return mixed.withColumn("drawn", draw(mixed, seed)).drop("_topic")

@@ -79,7 +79,8 @@ def test_raking_meets_all_targets_at_once():
 
 def test_sample_follows_targets(documents):
     rows = [(k, "word " * 20, "en" if k % 10 else "fr", "a" if k % 3 else None) for k in range(6000)]
-    mixed = mixing.draw_probabilities(documents(rows), {"lang": {"en": 0.8, "fr": 0.2}}, F.length("text"), 0.4)
+    sums = documents(rows).groupBy("lang").agg(F.sum(F.length("text")).alias("tokens"))
+    mixed = mixing.draw_probabilities(documents(rows), {"lang": {"en": 0.8, "fr": 0.2}}, sums, 0.4)
     taken = mixed.filter(mixing.draw(mixed)).groupBy("lang").count().collect()
     counts = {r["lang"]: r["count"] for r in taken}
     assert abs(counts["fr"] / sum(counts.values()) - 0.2) < 0.03 and abs(sum(counts.values()) - 2400) < 150
