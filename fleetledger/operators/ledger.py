@@ -267,8 +267,8 @@ def new_transactions(verdicts: DataFrame, wreq: DataFrame) -> DataFrame:
 
 
 def closing_balances(wallets: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Wallets with the balance after the last request applied to each."""
-    last = (verdicts.filter(F.col("wallet_id").isNotNull() & F.col("balance_after").isNotNull())
+    """Wallets with the balance after the last accepted request of each."""
+    last = (verdicts.filter("accepted")
             .groupBy(F.col("wallet_id").alias("__wid"))
             .agg(F.max_by("balance_after", F.struct("ts", "req_id")).alias("__bal"),
                  F.max("ts").alias("__ts")))
@@ -284,7 +284,24 @@ def closing_balances(wallets: DataFrame, verdicts: DataFrame) -> DataFrame:
     return j.select(*out)
 
 
-SIGNED_TYPES = {"DEPOSIT": 1, "WITHDRAWAL": 1, "SUBSCRIPTION_PAYMENT": -1}
+def settlements(wallets: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Per wallet: opening balance, money in and out by accepted requests, closing balance."""
+    total = lambda *ops: F.sum(F.when(F.col("op").isin(*ops), F.col("amount")))
+    sums = verdicts.filter("accepted").groupBy("wallet_id").agg(
+        total("deposit", "webhook").alias("deposited"), (-total("withdraw")).alias("withdrawn"),
+        total("pay").alias("subscriptions"), F.count("*").alias("accepted"))
+    money = {c: F.coalesce(c, F.lit(0)).cast("decimal(25,2)") for c in ("deposited", "withdrawn", "subscriptions")}
+    settled = (wallets.select(F.col("id").alias("wallet_id"), F.col("balance").alias("opening")).join(sums, "wallet_id", "left")
+               .withColumns({**money, "accepted": F.coalesce("accepted", F.lit(0))}))
+    closing = F.col("opening") + F.col("deposited") - F.col("withdrawn") - F.col("subscriptions")
+    return settled.select("wallet_id", "opening", *money, closing.cast(MONEY).alias("closing"), "accepted")
+
+
+def renewed_users(users: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Users with the subscription expiry that their accepted payments lead to."""
+    periods = subscription_periods(verdicts).select(F.col("user_id").alias("id"), "final_expiry")
+    expiry = F.coalesce("final_expiry", "subscription_expires_at")
+    return users.join(periods, "id", "left").withColumn("subscription_expires_at", expiry).select(users.columns)
 
 
 def wallet_balances(wallets: DataFrame, transactions: DataFrame) -> DataFrame:

@@ -13,12 +13,14 @@ single task:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.times import micros
 from ..sources.tables import one_per_key
 
 DEFAULT_TIMEOUT_SECONDS = 120
+TIMEOUT_KEY = "offline_timeout_seconds"
 DISCONNECTION_TITLE = "Événement disconnection"
 
 
@@ -43,3 +45,35 @@ def sessions(act: DataFrame, timeout_seconds: int = DEFAULT_TIMEOUT_SECONDS) ->
     return merged.select("device_id", "session_start", "session_end", F.col("messages").cast("long"),
                          (F.col("session_end") + F.make_dt_interval(secs=F.lit(int(timeout_seconds))))
                          .alias("disconnected_at"))
+
+
+def timeout_setting(settings: DataFrame) -> int:
+    """Seconds of silence after which a device counts as offline: the stored setting if it is a positive integer."""
+    text = F.trim("setting_value")
+    row = (settings.filter((F.col("setting_key") == TIMEOUT_KEY) & text.rlike(r"\A[0-9]+\z"))
+           .agg(F.max_by(text.try_cast("int"), "id").alias("seconds")).first())
+    return row.seconds or DEFAULT_TIMEOUT_SECONDS
+
+
+def presence(devices: DataFrame, found: DataFrame, as_of: Column) -> DataFrame:
+    """Per device: last activity, whether it is online at ``as_of``, disconnections and seconds online.
+
+    A device without sessions keeps its stored flag.
+    """
+    over = F.col("disconnected_at") < as_of
+    online = micros(F.least("disconnected_at", as_of)) - micros(F.col("session_start"))
+    seen = found.groupBy("device_id").agg(
+        F.max("session_end").alias("last_activity"), F.bool_and(over).alias("silent"),
+        F.count_if(over).alias("disconnections"), F.sum(online).alias("online_micros"))
+    return devices.select("id", "device_id", "is_online").join(seen, "device_id", "left").select(
+        "id", "device_id", "last_activity", F.coalesce(~F.col("silent"), "is_online").alias("is_online"),
+        F.coalesce("disconnections", F.lit(0)).alias("disconnections"),
+        (F.coalesce("online_micros", F.lit(0)) / 1e6).alias("online_seconds"))
+
+
+def disconnection_events(devices: DataFrame, found: DataFrame, as_of: Column) -> DataFrame:
+    """One event for every session that is over at ``as_of``, at the time when the silence was noticed."""
+    over = found.filter(F.col("disconnected_at") < as_of)
+    return over.join(devices.select("device_id", "id"), "device_id").select(
+        F.lit("disconnection").alias("event_type"), F.col("id").alias("device_id"),
+        F.lit(DISCONNECTION_TITLE).alias("title"), F.col("disconnected_at").alias("timestamp"))

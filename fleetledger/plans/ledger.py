@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import ledger
 from ..sources.requests import decode_requests as decode
+from ..sources.runs import run_folder, write_table
 from ..sources.tables import Tables
 
 
@@ -29,6 +30,20 @@ def replay_ledger(spark: SparkSession, root: str) -> DataFrame:
     return _verdict_columns(_replay(Tables(spark, root)))
 
 
+def settle_wallets(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Close a batch of wallet requests: what each wallet took in and paid out, and its new balance.
+
+    Writes to ``out`` (a new folder; by default one for this run) the ``verdicts`` of all requests and,
+    derived from them, the new ``transactions``, and ``wallets`` and ``users`` as they are afterwards.
+    """
+    t, out = Tables(spark, root), out or run_folder(spark, "settle-wallets")
+    verdicts = write_table(_replay(t), out, "verdicts")
+    write_table(ledger.new_transactions(verdicts, ledger.wallet_requests(t.api_requests)), out, "transactions")
+    write_table(ledger.closing_balances(t.wallets, verdicts), out, "wallets")
+    write_table(ledger.renewed_users(t.users, verdicts), out, "users")
+    return ledger.settlements(t.wallets, verdicts)
+
+
 def withdrawals(spark: SparkSession, root: str) -> DataFrame:
     """Withdrawal verdicts against running balances."""
     return _verdict_columns(_replay(Tables(spark, root)).filter(F.col("op") == "withdraw"))

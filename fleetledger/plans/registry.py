@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.times import ntz
 from ..operators import quality, registry, sessions, settings
+from ..sources.runs import run_folder, write_table
 from ..sources.tables import Tables
 
 REGISTRY_COLUMNS = ("device_id", "device_name", "device_type_code", "location_id", "ip_address", "mac_address",
@@ -73,6 +77,22 @@ def detect_offline(spark: SparkSession, root: str,
     return sessions.sessions(sessions.activity(Tables(spark, root).device_messages), timeout_seconds)
 
 
+def track_presence(spark: SparkSession, root: str, as_of: dt.datetime = dt.datetime(2025, 6, 1),
+                   out: str | None = None) -> DataFrame:
+    """Which devices are online at ``as_of``, and how long each was; later messages don't count.
+
+    Writes to ``out`` (a new folder; by default one for this run) the ``sessions`` and, derived from
+    them, ``devices`` with the new flag and the ``disconnections`` as events.
+    """
+    t, out, now = Tables(spark, root), out or run_folder(spark, "track-presence"), ntz(as_of)
+    known = sessions.activity(t.device_messages.filter(F.col("ts") <= now))
+    found = write_table(sessions.sessions(known, sessions.timeout_setting(t.system_settings)), out, "sessions")
+    state = sessions.presence(t.devices, found, now)
+    write_table(t.devices.drop("is_online").join(state.select("id", "is_online"), "id").select(t.devices.columns), out, "devices")
+    write_table(sessions.disconnection_events(t.devices, found, now), out, "disconnections")
+    return state
+
+
 # Reference SQL (DuckDB dialect) for conformance and orphans; the tests compare with it.
 CONFORM_DEVICES_SQL = """
 SELECT d.id, coalesce(d.device_type_id, t.id) AS device_type_id, d.manufacturer, d.is_online, d.is_enabled,

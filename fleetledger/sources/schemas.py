@@ -51,6 +51,7 @@ TABLE_SCHEMAS: dict[str, str] = {
         "req_id BIGINT, ts TIMESTAMP_NTZ, ip STRING, method STRING, path STRING, authorization STRING, "
         "verify_error STRING, user_id STRING, content_type STRING, body STRING, password_ok BOOLEAN, "
         "new_password_hash STRING, minted ARRAY<STRUCT<kind: STRING, token: STRING>>"),
+    "dump_lines": "line_no BIGINT, line STRING",
 }
 
 # Feeds that may carry redelivered copies: rows equal in this key are the same message.
