@@ -196,10 +196,11 @@ def redeem_resets(api_requests: DataFrame, users: DataFrame) -> DataFrame:
     """Password reset verdicts: invalid_token, used (or voided), expired, else accepted."""
     tokens = issued_by_known_email(api_requests, users, f"{AUTH}/forgot-password", "PASSWORD_RESET")
     t = tokens.select(F.col("token").alias("__tok"), F.col("user_id").alias("token_user"), "expires_at",
-                      "voided_ts", "voided_req")
+                      "issue_ts", "issue_req", "voided_ts", "voided_req")
     a = auth_rows(api_requests, "POST", f"{AUTH}/reset-password").select(
         "req_id", "ts", "new_password_hash", field("token").alias("token"))
-    j = a.join(t, a.token == t.__tok, "left")
+    issued = _before(t.issue_ts, t.issue_req, a.ts, a.req_id)
+    j = a.join(t, (a.token == t.__tok) & issued, "left")
     known = F.col("__tok").isNotNull()
     voided = known & F.coalesce(_before(F.col("voided_ts"), F.col("voided_req"), F.col("ts"), F.col("req_id")),
                                 F.lit(False))
@@ -401,11 +402,13 @@ def new_users(registrations: DataFrame) -> DataFrame:
 def verify_emails(api_requests: DataFrame, registrations: DataFrame) -> DataFrame:
     """Email verification verdicts: invalid_token (unknown or consumed), expired, else accepted."""
     tokens = minted_tokens(registrations.filter(F.col("accepted"))).filter(F.col("kind") == "EMAIL_VERIFICATION")
-    t = tokens.select(F.col("token").alias("__tok"), F.col("user_id").alias("token_user"), "expires_at")
+    t = tokens.select(F.col("token").alias("__tok"), F.col("user_id").alias("token_user"), "expires_at",
+                      F.col("ts").alias("issue_ts"), F.col("req_id").alias("issue_req"))
     a = request_rows(api_requests.filter((F.col("method") == "GET")
                                          & F.col("path").startswith(f"{AUTH}/verify-email/")),
                      "req_id", "ts", "path").withColumn("token", last_segment(F.col("path")))
-    j = a.join(t, a.token == t.__tok, "left")
+    issued = _before(t.issue_ts, t.issue_req, a.ts, a.req_id)
+    j = a.join(t, (a.token == t.__tok) & issued, "left")
     known = F.col("__tok").isNotNull()
     live = known & (F.col("expires_at") >= F.col("ts"))
     j = j.withColumn("__live", live)

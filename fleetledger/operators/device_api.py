@@ -165,7 +165,7 @@ def create_devices(gated: DataFrame, devices: DataFrame, device_types: DataFrame
         _falsy_to_null("ip_address").alias("ip_address"), field("mac_address").alias("mac_address"),
         field("discovery_topic").alias("discovery_topic"), field("command_topic").alias("command_topic"),
         field("status_topic").alias("status_topic"),
-        F.coalesce(F.to_timestamp_ntz(field("last_discovery")), F.col("ts")).alias("last_discovery"))
+        F.coalesce(field("last_discovery").try_cast("timestamp_ntz"), F.col("ts")).alias("last_discovery"))
 
 
 def _patch_value(key: str, spark_type: str) -> Column:
