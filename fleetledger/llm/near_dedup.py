@@ -11,9 +11,9 @@ texts joined by links, directly or through others; its id is its smallest ``doc_
 2. Equal texts are collapsed, so that a text copied a million times is one text from here on.
 3. Signatures are cut into bands. All texts of a bucket are compared with one of them and
    joined into classes, which settles most buckets at a cost in proportion to their size.
-4. Buckets that still hold several classes are cut into blocks. A task takes two blocks and
-   finds the overlaps of all their texts by matrix products; only links that join classes
-   leave the task, so no table of pairs exists.
+4. Buckets that still hold several classes are cut into blocks, one bucket for each set of
+   texts. A task takes two blocks and finds the overlaps of all their texts by matrix
+   products; only links that join classes leave the task, so no table of pairs exists.
 
 Every comparison covers whole texts and is exact.
 
@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.llm.graph import components
 from fleetledger.llm.scratch import store
+from fleetledger.llm.sieve import split_by_keys
 from fleetledger.llm.words import blocks, mix, multisets, shingle_hashes
 
 BANDS = 24
@@ -131,8 +132,9 @@ def _verify(threshold: float):
 
 def _texts_of(ids: DataFrame, documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of the documents that the only column of ``ids`` names."""
-    wanted = ids.toDF("doc_id").distinct()
-    return store(documents.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "compared-texts")
+    wanted = store(ids.toDF("doc_id").distinct(), "compared-ids")
+    candidates, _ = split_by_keys(documents, "doc_id", wanted)
+    return store(candidates.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "compared-texts")
 
 
 def verified_links(pairs: DataFrame, documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -201,8 +203,10 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = THRESHOLD,
                   .agg(F.min("doc_id").alias("text_id"), F.first("shingles").alias("shingles"),
                        F.first("bands").alias("bands")), "texts")
     members = texts.select(F.explode("bands").alias("bucket"), "text_id", "shingles")
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min(F.struct("text_id", "shingles")).alias("hub"))
-    members = store(members.join(shared.filter("n > 1").select("bucket", "hub"), "bucket"), "buckets")
+    shared = store(members.groupBy("bucket").count().filter("count > 1").select("bucket"), "shared-buckets")
+    members, _ = split_by_keys(members, "bucket", shared)
+    hubs = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min(F.struct("text_id", "shingles")).alias("hub"))
+    members = store(members.join(hubs.filter("n > 1").select("bucket", "hub"), "bucket"), "buckets")
 
     similar_size = lambda x, y: F.least(x, y) >= threshold * F.greatest(x, y)
     pairs = store(members.filter((F.col("text_id") != F.col("hub.text_id")) & similar_size("shingles", "hub.shingles"))
@@ -211,8 +215,10 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = THRESHOLD,
     grouped = store(members.select("bucket", "text_id")
                     .join(components(links).withColumnRenamed("node", "text_id"), "text_id", "left")
                     .withColumn("class", F.coalesce("component", "text_id")), "grouped-buckets")
-    mixed = (grouped.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("n"))
-             .filter("low < high").select("bucket", F.ceil(F.col("n") / BLOCK_TEXTS).cast("int").alias("blocks")))
+    same_texts = [F.bit_xor(F.xxhash64(F.lit(seed), "text_id")).alias(f"texts_{seed}") for seed in (0, 1)]
+    mixed = (grouped.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("n"), *same_texts)
+             .filter("low < high").groupBy("n", "texts_0", "texts_1").agg(F.min("bucket").alias("bucket"))
+             .select("bucket", F.ceil(F.col("n") / BLOCK_TEXTS).cast("int").alias("blocks")))
     classes = components(links.union(_links_between_classes(grouped.join(mixed, "bucket"), documents, threshold)))
 
     text_classes = (texts.select("key_a", "key_b", "text_id")
@@ -229,8 +235,10 @@ def keep_one_of_each_class(documents: DataFrame, **parameters) -> DataFrame:
     Columns stay as they are. Rows that repeat a ``doc_id`` count as one document, of which one
     row stays; rows with a null ``doc_id`` all stay, because they cannot be told apart.
     """
-    first = (near_duplicate_classes(documents, **parameters).filter("doc_id = class_id")
-             .select(F.col("class_id").alias("_kept_id")).distinct())
-    named = documents.filter("doc_id is not null")
-    kept = named.join(first, named.doc_id == F.col("_kept_id"), "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(documents.filter("doc_id is null"))
+    classes = store(near_duplicate_classes(documents, **parameters), "classes")
+    ids = classes.groupBy("doc_id").agg(F.count("*").alias("rows"), F.max(F.col("doc_id") == F.col("class_id")).alias("first"))
+    unsettled = store(ids.filter("doc_id is not null and (rows > 1 or not first)"), "unsettled")
+    candidates, settled = split_by_keys(documents, "doc_id", unsettled.select("doc_id"))
+    others = unsettled.filter("not first").select(F.col("doc_id").alias("_other_id"))
+    kept = candidates.join(others, candidates.doc_id == F.col("_other_id"), "left_anti").dropDuplicates(["doc_id"])
+    return settled.unionByName(kept)

@@ -3,6 +3,7 @@ import pyarrow as pa
 
 from fleetledger.llm.graph import components
 from fleetledger.llm.near_dedup import keep_one_of_each_class, near_duplicate_classes, signatures
+from fleetledger.llm.sieve import split_by_keys
 from fleetledger.llm.words import multisets, shingle_hashes, word_hashes
 
 
@@ -56,3 +57,13 @@ def test_one_document_stays(documents, prose):
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(k + 1, k) for k in range(50)] + [(101, 100)], "a long, b long")
     assert {(r.node, r.component) for r in components(links).collect()} == {(k, 0) for k in range(51)} | {(100, 100), (101, 100)}
+
+
+def test_sieve_loses_no_key_and_no_row(spark):
+    rows = spark.range(-5000, 5000).selectExpr("id", "if(id % 7 = 0, null, id) key")
+    wanted = spark.createDataFrame([(k,) for k in range(-3000, 3000, 11)] + [(None,), (1 << 40,)], "k long")
+    maybe, never = ({r.id for r in part.collect()} for part in split_by_keys(rows, "key", wanted))
+    present = {k for k in range(-3000, 3000, 11) if k % 7}
+    assert present <= maybe and len(maybe) < len(present) + 20
+    assert not maybe & never and len(maybe) + len(never) == 10_000
+    assert split_by_keys(rows, "key", wanted.limit(0))[1].count() == 10_000
