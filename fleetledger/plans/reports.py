@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators import telemetry
+from ..operators import incidents, telemetry
 from ..sources.tables import Tables
 
 
@@ -88,3 +88,33 @@ def rollup_readings(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count("*").alias("readings"), F.count("number").alias("numbers"), F.min("number").alias("min_value"),
                  F.max("number").alias("max_value"), F.avg("number").alias("avg_value"),
                  F.max(F.when(F.col("number").isNotNull(), F.struct("ts", "msg_id", "number")))["number"].alias("last_value")))
+
+
+def _decoded_readings(t: Tables) -> DataFrame:
+    accepted = telemetry.accepted_readings(telemetry.reading_verdicts(t.device_messages, t.devices, t.device_capabilities))
+    return telemetry.decode_readings(accepted, t.device_capabilities, t.capability_types)
+
+
+def detect_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Readings that break sharply with the same sensor's recent values."""
+    number = F.coalesce(F.col("as_long").cast("double"), F.col("as_double"))
+    numbers = _decoded_readings(Tables(spark, root)).select("msg_id", "device_capability_id", "ts", number.alias("value"))
+    return incidents.anomalies(numbers.filter(~F.isnan("value") & (F.abs("value") != float("inf"))))
+
+
+def confirm_commands(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the next reading after an acknowledged command shows the commanded value."""
+    t = Tables(spark, root)
+    content = F.struct("decoded", "as_bool", "as_long", "as_double", "as_text").alias("content")
+    targets = t.device_capabilities.groupBy("device_id", "capability_code").agg(F.min("id").alias("device_capability_id"))
+    commands = (t.device_commands.filter("status = 'acknowledged' and response_received_at is not null")
+                .join(targets, ["device_id", "capability_code"])
+                .select("id", "device_capability_id", F.col("response_received_at").alias("ts"), F.col("command_value").alias("value")))
+    commands = telemetry.decode_readings(commands, t.device_capabilities, t.capability_types).select(
+        "id", "device_capability_id", "ts", content.alias("wanted"))
+    readings = _decoded_readings(t).select("device_capability_id", "ts", "msg_id", content)
+    seconds = F.expr("(unix_micros(cast(next.ts as timestamp)) - unix_micros(cast(ts as timestamp))) / 1e6")
+    equal = F.col("wanted.decoded") & F.col("next.content.decoded") & F.col("wanted").eqNullSafe(F.col("next.content"))
+    return incidents.next_readings(commands, readings).select(
+        "id", "device_capability_id", F.col("next.msg_id").alias("msg_id"), seconds.alias("delay_seconds"),
+        F.when(F.col("next").isNotNull(), equal).alias("reached"))
