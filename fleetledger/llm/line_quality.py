@@ -2,9 +2,9 @@
 
 Base rules look at one text: too few words, or too many words inside repeated three-word
 windows. The cross-document rule counts, for every host, in how many different texts a
-line occurs. Lines above ``max_texts_per_host`` are navigation, notices and other boilerplate; a
-document that loses more than ``max_lost`` of its characters with them is depleted and
-rejected. Copies of a whole text count once, because finding copies is another step's task.
+line occurs. Lines above ``max_texts_per_host`` are navigation, notices and other boilerplate and
+are removed; a document that loses more than ``max_lost`` of its characters with them is depleted
+and rejected. Copies of a whole text count once, because finding copies is another step's task.
 
 Everything is DataFrame functions. Defined cases: a null text has no words and fails; null
 is a host like any other; lines without a word don't count.
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.llm.line_dedup import key_hash, line_key
 from fleetledger.llm.scratch import store
+from fleetledger.llm.sieve import split_by_keys
 
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
@@ -62,29 +63,44 @@ def text_measures(text: Column) -> Column:
                     F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"))
 
 
-def lost_to_common_lines(documents: DataFrame, host: str, max_texts_per_host: int) -> DataFrame:
-    """For each text of each host (``_text``) the share of characters in the host's common lines."""
-    line = lambda x: F.struct(line_key(x).alias("key"))
-    lines = (documents.select("_text", F.col(host).alias("host"), F.explode(F.transform(F.split("text", "\n", -1), line)).alias("line"))
-             .filter("line.key <> ''")
-             .select("_text", key_hash(F.struct("host", "line.key")).alias("key"), F.char_length("line.key").alias("chars")))
-    lines = store(lines.groupBy("_text", "key").agg(F.sum("chars").alias("chars")), "host-lines")
-    common = (lines.groupBy("key").count().filter(F.col("count") > max_texts_per_host)
-              .select("key", F.lit(1).alias("common")))
-    return lines.join(common, "key", "left").groupBy("_text").agg(
-        (F.sum(F.col("chars") * F.coalesce("common", F.lit(0))) / F.sum("chars")).alias("lost"))
+def drop_host_lines(documents: DataFrame, host: str, max_texts_per_host: int) -> DataFrame:
+    """Add ``kept_text`` without the common lines of the document's host, ``n_dropped`` lines and the share ``lost``.
+
+    ``lost`` is the share of characters, white space at the ends of lines aside. Only texts that
+    may hold a common line are shuffled, to meet the list of these lines.
+    """
+    keyed = documents.withColumn("_text", key_hash(F.struct(F.col(host), F.col("text"))))
+    lines = F.split("text", "\n", -1)
+    host_key = lambda key: key_hash(F.struct(F.col(host), key))
+    keys = F.array_distinct(F.transform(F.filter(F.transform(lines, line_key), lambda k: k != ""), host_key))
+    seen = store(keyed.select("_text", F.explode(keys).alias("key")).distinct(), "host-lines")
+    common = seen.groupBy("key").count().filter(F.col("count") > max_texts_per_host).select("key")
+    dropped = store(seen.join(common, "key", "left_semi").groupBy("_text").agg(F.collect_set("key").alias("_common")),
+                    "common-host-lines")
+    some, none = split_by_keys(keyed.withColumn("_mark", F.col("_text.a")), "_mark", dropped.select("_text.a"))
+    marked = some.join(dropped, "_text", "left").unionByName(none, allowMissingColumns=True)
+    is_common = lambda line: F.array_contains(F.col("_common"), host_key(line_key(line)))
+    chars = lambda x: F.aggregate(x, F.lit(0), lambda n, line: n + F.char_length(line_key(line)))
+    touched = F.col("_common").isNotNull()
+    return (marked.withColumn("_kept", F.when(touched, F.filter(lines, lambda x: ~is_common(x))))
+            .withColumn("kept_text", F.when(touched, F.array_join("_kept", "\n")).otherwise(F.col("text")))
+            .withColumn("n_dropped", F.when(touched, F.size(lines) - F.size("_kept")).otherwise(0).cast("long"))
+            .withColumn("lost", F.when(touched, (chars(lines) - chars(F.col("_kept"))) / chars(lines)).otherwise(0.0))
+            .drop("_text", "_mark", "_common", "_kept"))
 
 
 def judge_quality(documents: DataFrame, host: str = "source", min_words: int = 50, max_repeated: int = 50,
                   max_texts_per_host: int = 10, max_lost: float = 0.7) -> DataFrame:
-    """One row per document: ``doc_id``, its counts, ``lost``, ``base_failed`` and ``kept``."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    keyed = documents.select("doc_id", host, text.alias("text"),
-                             key_hash(F.struct(F.col(host), text)).alias("_text"))
-    measured = keyed.select("doc_id", "_text", text_measures(F.col("text")).alias("m")).select(
-        "doc_id", "_text", "m.words.*", "m.n_dup_lines", "m.n_symbols")
+    """Replace ``text`` by its lines that are not common in its host; add counts, ``lost``, ``base_failed`` and ``kept``.
+
+    Every document stays, with its verdict in ``kept``. The base rules and their counts are
+    about the text as it came.
+    """
+    added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_dropped", "lost", "base_failed", "kept"]
+    documents = documents.drop(*added).withColumn("text", F.coalesce(F.col("text").cast("string"), F.lit("")))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
-    return (measured.join(lost_to_common_lines(keyed, host, max_texts_per_host), "_text", "left")
-            .withColumn("lost", F.coalesce("lost", F.lit(0.0)))
-            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                    failed.alias("base_failed"), (~failed & (F.col("lost") <= max_lost)).alias("kept"), "lost"))
+    return (drop_host_lines(documents, host, max_texts_per_host).withColumn("_m", text_measures(F.col("text")))
+            .withColumn("text", F.col("kept_text"))
+            .select(*documents.columns, "_m.words.*", "_m.n_dup_lines", "_m.n_symbols", "n_dropped", "lost")
+            .withColumn("base_failed", failed)
+            .withColumn("kept", ~failed & (F.col("lost") <= max_lost)))

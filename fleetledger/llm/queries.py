@@ -75,5 +75,7 @@ def common_line_removal(spark: SparkSession, root: str) -> DataFrame:
 
 
 def line_quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """Quality verdict of each document, with the counts behind it."""
-    return line_quality.judge_quality(_table(spark, root, "documents"))
+    """Quality verdict of each document, the counts behind it and a digest of its text without common lines."""
+    return line_quality.judge_quality(_table(spark, root, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "lost",
+        "n_dropped", F.sha2("text", 256).alias("kept_sha256"))

@@ -79,3 +79,14 @@ def test_quality_rejects_documents_of_common_lines(documents, prose):
     assert [k for k in out if out[k].kept] == [k for k in out if k in (20, 21) or k >= 30]
     assert [k for k in out if out[k].base_failed] == [k for k in out if k in (22, 23)]
     assert (out[23].n_repeat_words, out[23].word_chars) == (120, 120)
+
+
+def test_common_lines_of_a_host_are_removed(documents, prose):
+    rows = [(k, f"Home | News\n{prose(60, k)}\n\n home | news ", None, "a") for k in range(12)]
+    rows += [(20, f"Home | News\n{prose(60, 20)}", None, "b"), (21, prose(60, 21), None, "a"), (22, None, None, "a")]
+    out = {r.doc_id: r for r in line_quality.judge_quality(documents(rows)).collect()}
+    assert len(out) == len(rows)
+    assert all((out[k].text, out[k].n_dropped, out[k].kept) == (f"{prose(60, k)}\n", 2, True) for k in range(12))
+    assert out[3].lost == 22 / (22 + len(prose(60, 3)))
+    assert [(out[k].text, out[k].n_dropped, out[k].lost) for k in (20, 21, 22)] == [
+        (rows[12][1], 0, 0), (rows[13][1], 0, 0), ("", 0, 0)]
