@@ -86,3 +86,19 @@ def test_sample_follows_targets(documents):
     assert abs(counts["fr"] / sum(counts.values()) - 0.2) < 0.03 and abs(sum(counts.values()) - 2400) < 150
     odd = mixing.sample_mixture(documents([(1, None), (2, ""), (3, "a b")]))
     assert odd.count() == 3 and mixing.sample_mixture(documents([])).count() == 0
+
+
+def test_every_source_has_its_own_target(documents):
+    rows = [(k, "word " * (2000 if k < 5 else 20), "en", f"s{k:03}") for k in range(600)]
+    out = mixing.sample_mixture(documents(rows), keep=0.3).collect()
+    small = {round(r.draw_probability, 6) for r in out if r.doc_id >= 5}
+    assert len(out) == 600 and len(small) == 1 and small.pop() > 2 * max(r.draw_probability for r in out if r.doc_id < 5)
+
+
+def test_tables_are_raked_like_arrays(documents):
+    rows = [(k, "word " * (1 + k % 7), "en" if k % 3 else "fr", f"s{k % 4}" if k % 5 else None) for k in range(60)]
+    sums = documents(rows).groupBy("lang", "source").agg(F.sum(F.length("text")).alias("tokens"))
+    targets = {"lang": {"en": 0.5, "fr": 0.5}, "source": {"s0": 0.4, "s1": 0.3, "s2": 0.3}}
+    local, spread = ({r.doc_id: r.draw_probability for r in mixing.draw_probabilities(
+        documents(rows), targets, sums, 0.3, most_local=most).collect()} for most in (100, 0))
+    assert len(set(local.values())) > 5 and all(abs(local[k] - spread[k]) < 1e-6 for k in range(60))
