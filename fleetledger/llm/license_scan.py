@@ -6,6 +6,8 @@ with a template in one band is a candidate. Windows start at least every eighth
 length, so one of them covers a notice almost wholly; with ``BANDS`` bands of ``ROWS`` values a window
 of similarity 0.6 or more is found with a probability above 0.99. Candidates are verified by
 exact containment: the part of the template's shingles that occur in and around the window.
+Licenses and their versions often differ in a few words only, so of all templates that match a
+passage the one with the highest containment is reported, and the longest of equal ones.
 
 Punctuation separates words here, because notices are re-flowed and quoted. Defined cases: a
 null text or one of less than five words holds no notice; a notice that occurs repeatedly in a
@@ -73,15 +75,21 @@ class TemplateFinder:
     def find(self, texts: pa.Array) -> list[tuple[int, str, float, int]]:
         """Notices in each text: row, template, contained part and first word."""
         hashes, bounds = _shingles(texts)
-        best: dict[tuple[int, str], tuple[float, int]] = {}
+        matches = []
         for start, length, name, shingles in self.candidates(hashes):
             row = int(np.searchsorted(bounds, start, side="right")) - 1
             slack = length // 4
             low, high = max(start - slack, bounds[row]), min(start + length + slack, bounds[row + 1])
-            near = np.isin(hashes[low:high], shingles)
-            part = len(np.unique(hashes[low:high][near])) / len(shingles)
-            if part >= CONTAINED and part > best.get((row, name), (0,))[0]:
-                best[row, name] = part, int(low + np.argmax(near) - bounds[row])
+            places = low + np.flatnonzero(np.isin(hashes[low:high], shingles))
+            part = len(np.unique(hashes[places])) / len(shingles)
+            if part >= CONTAINED:
+                matches.append((part, length, row, name, places))
+        best: dict[tuple[int, str], tuple[float, int]] = {}
+        taken = np.zeros(len(hashes), bool)
+        for part, _, row, name, places in sorted(matches, key=lambda m: (-m[0], -m[1], m[2], m[3], m[4][0])):
+            if 2 * taken[places].sum() <= len(places):  # else a better template has this passage
+                taken[places[0] : places[-1] + 1] = True
+                best.setdefault((row, name), (part, int(places[0] - bounds[row])))
         return [(row, name, *match) for (row, name), match in best.items()]
 
 

@@ -1,5 +1,22 @@
 """Public license notices: short statements and the opening or full text of common licenses."""
 
+GNU = [
+    ("GPL-1.0", "General Public License", "1"),
+    ("GPL-2.0", "General Public License", "2"),
+    ("GPL-3.0", "General Public License", "3"),
+    ("AGPL-3.0", "Affero General Public License", "3"),
+    ("LGPL-2.0", "Library General Public License", "2"),
+    ("LGPL-2.1", "Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "Lesser General Public License", "3"),
+]
+LIBRARY = {"Library General Public License", "Lesser General Public License"}
+GNU_NOTICE = """
+This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU
+{name} as published by the Free Software Foundation, either version {version} of the License,
+or (at your option) any later version. This {work} is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A
+PARTICULAR PURPOSE. See the GNU {name} for more details."""
+
 LICENSE_TEMPLATES = {
     "Apache-2.0 (statement)": "Licensed under the Apache License, Version 2.0.",
     "Apache-2.0": """
@@ -17,13 +34,18 @@ reproduce the above copyright notice, this list of conditions and the following
 documentation and/or other materials provided with the distribution.""",
     "CC-BY-4.0 (statement)": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "CC-BY-NC-4.0 (statement)": "Licensed under CC BY-NC 4.0.",
-    "GPL-3.0 (statement)": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL-3.0-or-later": """
-This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-General Public License as published by the Free Software Foundation, either version 3 of the License,
-or (at your option) any later version. This program is distributed in the hope that it will be useful,
-but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A
-PARTICULAR PURPOSE. See the GNU General Public License for more details.""",
+    "CC-BY-4.0 (short)": "Licensed under CC BY 4.0.",
+    "CC-BY-SA-4.0 (short)": "Licensed under CC BY-SA 4.0.",
+    "CC-BY-3.0 (statement)": "This work is licensed under a Creative Commons Attribution 3.0 Unported License.",
+    "CC-BY-SA-3.0 (statement)": "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.",
+    "CC-BY-SA-4.0 (statement)": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "CC0-1.0": """
+To the extent possible under law, the author has waived all copyright and related or neighboring rights
+to this work.""",
+    "CC0-1.0 (statement)": "This work is dedicated to the public domain under CC0 1.0 Universal.",
+    **{f"{code} (statement)": f"This work is licensed under the GNU {name}, version {version}." for code, name, version in GNU},
+    **{f"{code}-or-later": GNU_NOTICE.format(name=name, version=version, work="library" if name in LIBRARY else "program")
+       for code, name, version in GNU},
     "ISC": """
 Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
 hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
@@ -38,4 +60,12 @@ copies or substantial portions of the Software.""",
     "MPL-2.0": """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
 MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
+    "EPL-2.0": """
+This program and the accompanying materials are made available under the terms of the Eclipse Public
+License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/""",
+    "BSL-1.0": "Distributed under the Boost Software License, Version 1.0.",
+    "Unlicense": """
+This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
+publish, use, compile, sell, or distribute this software, either in source code form or as a compiled
+binary, for any purpose, commercial or non-commercial, and by any means.""",
 }

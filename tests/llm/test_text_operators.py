@@ -45,6 +45,18 @@ def test_license_notices(documents, prose):
     assert not {doc_id for doc_id, _ in found} & {51, 52, 53, 54}
 
 
+def test_the_best_license_of_a_passage_is_reported(documents, prose):
+    gpl3 = license_scan.LICENSE_TEMPLATES["GPL-3.0-or-later"]
+    gpl2, affero = gpl3.replace("version 3", "version 2"), gpl3.replace("General Public", "Affero General Public")
+    lesser = gpl3.replace("General Public", "Lesser General Public").replace("program", "library").replace("version 3", "version 2.1")
+    statement = "This work is licensed under the GNU General Public License, version 2."
+    texts = [gpl2, affero, lesser, statement, f"{gpl2}\n{prose(90, 7)}\n{gpl3.replace('be useful', 'help')}"]
+    rows = [(k, f"{prose(70, k)}\n{text}\n{prose(70, k + 100)}") for k, text in enumerate(texts)]
+    found = sorted((r.doc_id, r.license) for r in license_scan.find_licenses(documents(rows)).collect())
+    assert found == [(0, "GPL-2.0-or-later"), (1, "AGPL-3.0-or-later"), (2, "LGPL-2.1-or-later"), (3, "GPL-2.0 (statement)"),
+                     (4, "GPL-2.0-or-later"), (4, "GPL-3.0-or-later")]
+
+
 def test_languages_are_learned(documents):
     rng = random.Random(2)
     syllables = {"aa": ["the", "ing", "and", "ou"], "bb": ["ein", "sch", "ung", "ü"], "cc": ["ción", "que", "los", "ñ"]}
