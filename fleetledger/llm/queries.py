@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetledger.llm import (decontaminate, language_id, license_scan, line_dedup, line_quality, mixing, near_dedup,
-                             sharding, token_store, warc)
+from fleetledger.llm import (decontaminate, filter_audit, language_id, license_scan, line_dedup, line_quality, mixing, near_dedup,
+                             personal_data, sharding, token_store, warc)
 from fleetledger.llm.scratch import shared_folder
 
 SHARD_BYTES = 8 << 20
@@ -79,3 +79,19 @@ def line_quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return line_quality.judge_quality(_table(spark, root, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "lost",
         "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five text filters removes from every source, for all orders of the filters."""
+    failures = filter_audit.text_failures(_table(spark, root, "documents"), _table(spark, root, "labels"))
+    return filter_audit.audit_filters(failures)
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the strict spans, and all spans."""
+    found = personal_data.find_personal_data(_table(spark, root, "documents"))
+    strict = F.filter("spans", lambda s: s["strict"])
+    counts = [F.size(F.filter(strict, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+              for k, kind in enumerate(personal_data.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(personal_data.spans_text(strict), 256).alias("base_sha256"),
+                        personal_data.spans_text(F.col("spans")).alias("spans"))
