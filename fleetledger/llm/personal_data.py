@@ -32,6 +32,8 @@ FEATURES = 1 << 11
 SPANS_PER_PATTERN = 200
 MIN_SCORE = 0.9
 CONTEXT_CHARS = 40
+# Log odds that each labeler's vote adds before anything was counted. A wrong check digit or range says most.
+FIRST_TRUST = np.array([5.0, 1.5, 1.5, 1.5])
 
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 AT = re.compile(r"@|\x20?[\[({]\x20?at\x20?[\])}]\x20?", re.I)
@@ -175,8 +177,8 @@ def estimate(patterns: dict[int, tuple[int, int]], rounds: int = 100) -> dict[in
     """How likely the spans of each vote pattern are personal data.
 
     ``patterns``: number of spans, and how many of them are strict. Strict spans are known to be personal data.
-    Labelers are taken to be right more often than wrong until the counts say otherwise; votes are
-    independent given the truth.
+    The reliabilities start from ``FIRST_TRUST``, which weighs as much as the spans of the kind together;
+    votes are independent given the truth.
     """
     likely: dict[int, float] = {}
     for kind in range(len(KINDS)):
@@ -185,14 +187,15 @@ def estimate(patterns: dict[int, tuple[int, int]], rounds: int = 100) -> dict[in
             continue
         seen = np.array([[key // 3**k % 3 for k in range(4)] for key in keys])
         total, strict = np.array([patterns[key] for key in keys], float).T
-        prior = 1 + 0.1 * total.sum()
-        trust = np.array([[0.1, 0.3, 0.6], [0.6, 0.3, 0.1]]) * prior  # votes -1, 0, 1 on true and on other spans
-        chance = 1 / (1 + np.exp(-1.5 * (seen - 1).sum(axis=1)))
+        chance = 1 / (1 + np.exp(-((seen - 1) @ FIRST_TRUST)))
         for _ in range(rounds):
             true = strict + (total - strict) * chance
             odds = np.full(len(keys), np.log((true.sum() + 1) / ((total - true).sum() + 1)))
             for k in range(4):
-                rates = [np.bincount(seen[:, k], weight, 3) + trust[side] for side, weight in enumerate((true, total - true))]
+                # Votes -1, 0 and 1 on true and on other spans, with the first belief as pseudo-counts.
+                belief = np.exp(np.array([-1, 0, 1]) * FIRST_TRUST[k] / 2)
+                belief *= total.sum() / belief.sum()
+                rates = [np.bincount(seen[:, k], true, 3) + belief, np.bincount(seen[:, k], total - true, 3) + belief[::-1]]
                 odds += np.log(rates[0] / rates[0].sum() / (rates[1] / rates[1].sum()))[seen[:, k]]
             chance = 1 / (1 + np.exp(-odds))
         likely.update(zip(keys, chance.tolist()))
