@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetledger.llm import (decontaminate, filter_audit, language_id, license_scan, line_dedup, line_quality, mixing, near_dedup,
-                             personal_data, sharding, token_store, warc)
+from fleetledger.llm import (collocations, decontaminate, filter_audit, language_id, license_scan, line_dedup, line_quality, mixing,
+                             near_dedup, personal_data, sharding, token_store, warc)
 from fleetledger.llm.scratch import shared_folder
 
 SHARD_BYTES = 8 << 20
@@ -95,3 +95,8 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
               for k, kind in enumerate(personal_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2(personal_data.spans_text(strict), 256).alias("base_sha256"),
                         personal_data.spans_text(F.col("spans")).alias("spans"))
+
+
+def collocated_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words occur together most, measured by their parts."""
+    return collocations.find_collocations(_table(spark, root, "documents"))
