@@ -124,7 +124,7 @@ def missing_fields(api_requests: DataFrame) -> DataFrame:
     return d.select("req_id", missing.alias("missing"))
 
 
-def _type_ids(device_types: DataFrame) -> DataFrame:
+def type_ids(device_types: DataFrame) -> DataFrame:
     return device_types.select(F.col("type_code").alias("__tcode"), F.col("id").alias("__tid"))
 
 
@@ -135,6 +135,19 @@ def _falsy_to_null(key: str, spark_type: str = "string") -> Column:
     return F.when(~field_falsy(key), value)
 
 
+def new_device_fields() -> list[Column]:
+    """Fields of a new device that its create request sets; expects decoded bodies and ``ts``."""
+    return [
+        field("device_id").alias("device_id"), _falsy_to_null("location_id", "bigint").alias("location_id"),
+        _falsy_to_null("user_notes").alias("user_notes"),
+        field("device_name").alias("device_name"), field("device_type_code").alias("device_type_code"),
+        _falsy_to_null("firmware_version").alias("firmware_version"),
+        _falsy_to_null("ip_address").alias("ip_address"), field("mac_address").alias("mac_address"),
+        field("discovery_topic").alias("discovery_topic"), field("command_topic").alias("command_topic"),
+        field("status_topic").alias("status_topic"),
+        F.coalesce(field("last_discovery").try_cast("timestamp_ntz"), F.col("ts")).alias("last_discovery")]
+
+
 def create_devices(gated: DataFrame, devices: DataFrame, device_types: DataFrame) -> DataFrame:
     """Verdicts of create requests: gate reason, missing_fields, then conflict on the device key.
 
@@ -154,21 +167,13 @@ def create_devices(gated: DataFrame, devices: DataFrame, device_types: DataFrame
     conflict = F.col("__stored").isNotNull() | (F.row_number().over(w) > 1)
     reason = F.coalesce(F.col("__pre"), F.when(conflict, F.lit("conflict")))
     c = c.withColumn("reason", reason)
-    t = _type_ids(device_types)
+    t = type_ids(device_types)
     c = c.withColumn("__code", field("device_type_code")).join(t, F.col("__code") == t.__tcode, "left")
-    return c.select(
-        "req_id", "ts", F.col("new_key").alias("device_id"), F.col("reason").isNull().alias("accepted"), "reason",
-        F.col("__tid").alias("device_type_id"), _falsy_to_null("location_id", "bigint").alias("location_id"),
-        _falsy_to_null("user_notes").alias("user_notes"),
-        field("device_name").alias("device_name"), field("device_type_code").alias("device_type_code"),
-        _falsy_to_null("firmware_version").alias("firmware_version"),
-        _falsy_to_null("ip_address").alias("ip_address"), field("mac_address").alias("mac_address"),
-        field("discovery_topic").alias("discovery_topic"), field("command_topic").alias("command_topic"),
-        field("status_topic").alias("status_topic"),
-        F.coalesce(field("last_discovery").try_cast("timestamp_ntz"), F.col("ts")).alias("last_discovery"))
+    return c.select("req_id", "ts", F.col("reason").isNull().alias("accepted"), "reason", F.col("__tid").alias("device_type_id"),
+                    *new_device_fields())
 
 
-def _patch_value(key: str, spark_type: str) -> Column:
+def patch_value(key: str, spark_type: str) -> Column:
     text = field(key)
     if spark_type == "bigint":
         return parse_integer(text)
@@ -192,7 +197,7 @@ def patch_devices(gated: DataFrame, devices: DataFrame) -> DataFrame:
     aggs = [F.max(order).alias("__last")]
     for k, typ in PATCH_FIELDS.items():
         present = has_field(k)
-        aggs.append(F.max_by(F.when(present, F.struct(_patch_value(k, typ).alias("v"))),
+        aggs.append(F.max_by(F.when(present, F.struct(patch_value(k, typ).alias("v"))),
                              F.when(present, order)).alias(f"__p_{k}"))
     latest = u.groupBy(F.col("device_pk").alias("__pk")).agg(*aggs)
     j = devices.join(latest, devices.id == latest.__pk)

@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import account_replay
 from ..operators import accounts as acc
+from ..sources.runs import run_folder, write_table
+from ..sources.snapshots import write_snapshot
+from ..session import checkpoint_dir
 from ..sources.tables import Tables
 
 
@@ -169,3 +173,21 @@ def revoke_sessions(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     st, tokens, judged, changes = _refresh_chains(t)
     return st.revoke_sessions(tokens, judged, changes)
+
+
+def replay_accounts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """All users after every account request of the log was applied in order.
+
+    Writes ``users``, ``wallets``, ``transactions`` and the ``tokens`` of new users as one version below ``out`` (a
+    new folder; by default one for this run).
+    """
+    t, out = Tables(spark, root), out or run_folder(spark, "replay-accounts")
+    checkpoint_dir(spark)
+    outcomes = write_table(account_replay.replay_accounts(t.api_requests, t.users), out, "outcomes")
+    users = account_replay.users_afterwards(t.users, outcomes)
+    write_snapshot(spark, {
+        "users": users.select(t.users.columns),
+        "wallets": account_replay.wallets_afterwards(t.wallets, outcomes),
+        "transactions": account_replay.transactions_afterwards(t.transactions, t.wallets, outcomes),
+        "tokens": account_replay.tokens_afterwards(outcomes)}, out)
+    return users.select("id", "email", "first_name", "last_name", "phone", "is_email_verified", "last_login", "is_new", "password_req_id")

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.ranking import global_rank
 from ..operators import device_api as api
+from ..operators import device_replay
+from ..session import checkpoint_dir
+from ..sources.runs import run_folder
+from ..sources.snapshots import write_snapshot
 from ..sources.tables import Tables
 
-# Manufacturer recorded for devices created through the API.
-DEFAULT_MANUFACTURER = "Hearthware"
-
 
 def _gated(t: Tables) -> DataFrame:
     return api.subscription_gate(api.device_route_rows(t.api_requests), t.users)
@@ -75,44 +75,21 @@ def delete_dimension(spark: SparkSession, root: str, location_ids: list[int] | N
     return api.delete_dimension(t.devices, locations, types)
 
 
-def device_registry_after_requests(t: Tables) -> DataFrame:
-    """The registry after all create, update and delete requests of the log.
+def apply_device_requests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The registry after every create, update and delete request was applied in order.
 
-    New devices get ids above the stored maximum in creation order; updates are applied
-    to stored devices; deleted devices are removed.
+    Writes as one version below ``out`` (a new folder; by default one for this run): ``devices``, the
+    ``verdicts`` of all requests, and the capabilities, commands and events of devices that remain.
     """
-    gated = _gated(t)
-    devices = t.devices
-    created = api.create_devices(gated, devices, t.device_types).filter(F.col("accepted"))
-    max_id = devices.agg(F.coalesce(F.max("id"), F.lit(0)).alias("__max"))
-    ranked = global_rank(created, [F.col("ts"), F.col("req_id")], rank_col="__n")
-    # One-row frame: the stored maximum id, joined to every new device.
-    new_rows = ranked.join(F.broadcast(max_id), how="inner")
-    new_devices = new_rows.select(
-        (F.col("__max") + F.col("__n")).alias("id"), "device_id", "device_name", "device_type_code",
-        "device_type_id", "location_id", "ip_address", "mac_address", "firmware_version",
-        F.lit(DEFAULT_MANUFACTURER).alias("manufacturer"), "discovery_topic", "command_topic", "status_topic",
-        F.lit(False).alias("is_online"), F.lit(None).cast("timestamp_ntz").alias("last_seen"), "last_discovery",
-        F.lit(None).cast("int").alias("connection_quality"), F.lit(True).alias("is_enabled"), "user_notes",
-        F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"))
-    patched = api.patch_devices(gated, devices)
-    p = patched.select([F.col(c).alias(f"__p_{c}") for c in patched.columns])
-    merged = devices.join(p, devices.id == p.__p_id, "left")
-    cols = []
-    for c in devices.columns:
-        if c in api.PATCH_FIELDS or c == "updated_at":
-            cols.append(F.when(F.col("__p_id").isNotNull(), F.col(f"__p_{c}")).otherwise(F.col(c)).alias(c))
-        else:
-            cols.append(F.col(c))
-    registry = merged.select(*cols).unionByName(new_devices)
-    deleted = api.delete_devices(gated, devices).filter(F.col("outcome") == "deleted")
-    gone = deleted.select(F.col("device_pk").alias("__gone"))
-    return registry.join(gone, registry.id == gone.__gone, "left_anti")
-
-
-def apply_device_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Whole device API job: the registry after every create, update and delete request."""
-    return device_registry_after_requests(Tables(spark, root))
+    t, out = Tables(spark, root), out or run_folder(spark, "device-requests")
+    checkpoint_dir(spark)
+    judged = device_replay.judge_requests(_gated(t), t.devices).checkpoint()
+    gone = judged.filter("outcome = 'deleted' and birth is null").select("key").join(
+        t.devices.select(F.col("device_id").alias("key"), F.col("id").alias("device_pk")), "key")
+    tables = api.cascade_device_delete(gone, t.devices, t.device_capabilities, t.device_commands, t.system_events)
+    tables["devices"] = device_replay.registry_afterwards(judged, t.devices, t.device_types)
+    tables["verdicts"] = judged.select("req_id", "ts", "action", F.col("key").alias("device_id"), "outcome")
+    return write_snapshot(spark, tables, out)["devices"]
 
 
 # Reference SQL (DuckDB dialect) for the gates and reference resolution; tests compare with it.
