@@ -5,10 +5,11 @@ Split into one piece more than that budget allows errors, at least one piece mus
 unchanged (the pigeonhole principle). One automaton finds the pieces of all items in a single
 pass over a text; each hit is verified with Myers' bit-parallel edit distance.
 
-Texts are compared in lower case with white space collapsed. Defined cases: null texts and
-items match nothing; items below ``min_chars`` are too short to be evidence and are left
-out; equal items are all reported; items are passed in blocks of bounded size, each block
-against all documents.
+Texts are compared in lower case with white space collapsed. Items below ``min_chars`` must occur without
+any difference and as whole words; those of one or two words are common phrases too, so they count only
+where they are the whole document. Defined cases: null or empty texts and items match nothing; equal
+items are all reported; of several occurrences the closest counts; items are passed in blocks of
+bounded size, each block against all documents.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 ERROR_RATE = 0.06
 MIN_CHARS = 40
 ITEMS_PER_BLOCK = 20_000
+PHRASE_WORDS = 3  # shorter items are found only as a whole document
 
 
 def normalise(text: str | None) -> str:
@@ -54,8 +56,9 @@ def closest_match(pattern: str, text: str) -> tuple[int, int]:
 class ItemFinder:
     """Finds a block of items in texts. ``items``: pairs of item id and normalised text."""
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float = ERROR_RATE):
-        self.items = [(item, text, int(len(text) * error_rate)) for item, text in items]
+    def __init__(self, items: list[tuple[int, str]], error_rate: float = ERROR_RATE, min_chars: int = MIN_CHARS):
+        self.min_chars = min_chars
+        self.items = [(item, text, int(len(text) * error_rate) if len(text) >= min_chars else 0) for item, text in items]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for k, (_, text, budget) in enumerate(self.items):
             cuts = [len(text) * n // (budget + 1) for n in range(budget + 2)]
@@ -67,6 +70,13 @@ class ItemFinder:
         if pieces:
             self.automaton.make_automaton()
 
+    def is_whole(self, item: str, text: str, start: int) -> bool:
+        """Whether a short item at ``start`` is made of whole words, or is the whole text if it has few."""
+        end = start + len(item)
+        if item.count(" ") < PHRASE_WORDS - 1:
+            return item == text
+        return not (text[:start][-1:].isalnum() and item[0].isalnum() or text[end : end + 1].isalnum() and item[-1].isalnum())
+
     def find(self, text: str) -> dict[int, tuple[int, int]]:
         """For each item in ``text`` (by position in ``items``): edit distance, and end of the passage."""
         found: dict[int, tuple[int, int]] = {}
@@ -74,23 +84,39 @@ class ItemFinder:
         for last, places in self.automaton.iter(text) if self.items else ():
             for k, piece_end in places:
                 start = last + 1 - piece_end
-                if k in found or (k, start) in tried:
+                if found.get(k, (1, 0))[0] == 0 or (k, start) in tried:
                     continue
                 tried.add((k, start))
                 _, item, budget = self.items[k]
                 if start >= 0 and text.startswith(item, start):
-                    found[k] = (0, start + len(item))
+                    if len(item) >= self.min_chars or self.is_whole(item, text, start):
+                        found[k] = (0, start + len(item))
+                    continue
+                if not budget:
                     continue
                 begin = max(0, start - budget)
                 distance, end = closest_match(item, text[begin : start + len(item) + budget])
-                if distance <= budget:
+                if distance <= budget and distance < found.get(k, (budget + 1, 0))[0]:
                     found[k] = (distance, begin + end)
         return found
 
 
-def _search(items, error_rate: float):
+def _item_blocks(benchmark: DataFrame, size: int) -> Iterator[list[tuple[int, str]]]:
+    """Items with a text, ``size`` at a time."""
+    block = []
+    for item_id, text in benchmark.select(F.col("item_id").cast("long"), "text").toLocalIterator():
+        if normal := normalise(text):
+            block.append((item_id, normal))
+        if len(block) == size:
+            yield block
+            block = []
+    if block:
+        yield block
+
+
+def _search(items, error_rate: float, min_chars: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = ItemFinder(items.value, error_rate)
+        finder = ItemFinder(items.value, error_rate, min_chars)
         for batch in batches:
             rows = [(doc_id.as_py(), finder.items[k][0], *match)
                     for doc_id, text in zip(batch.column("doc_id"), batch.column("text"))
@@ -108,29 +134,32 @@ def find_items(documents: DataFrame, benchmark: DataFrame, error_rate: float = E
     ``distance`` counts the characters that differ; ``passage_end`` is a position in the
     normalised text.
     """
-    spark = documents.sparkSession
+    context = documents.sparkSession.sparkContext
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     schema = "doc_id long, item_id long, distance long, passage_end long"
-    found, block = [], []
-
-    def search_block() -> None:
-        found.append(texts.mapInArrow(_search(spark.sparkContext.broadcast(list(block)), error_rate), schema))
-        block.clear()
-
-    for item_id, text in benchmark.select(F.col("item_id").cast("long"), "text").toLocalIterator():
-        if len(normal := normalise(text)) >= min_chars:
-            block.append((item_id, normal))
-        if len(block) == items_per_block:
-            search_block()
-    if block or not found:
-        search_block()
-    result = found[0]
-    for more in found[1:]:
-        result = result.union(more)
+    result = documents.sparkSession.createDataFrame([], schema)
+    for block in _item_blocks(benchmark, items_per_block):
+        result = result.union(texts.mapInArrow(_search(context.broadcast(block), error_rate, min_chars), schema))
     return result
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **parameters) -> DataFrame:
-    """Documents that hold no benchmark item; columns stay as they are."""
-    leaked = find_items(documents, benchmark, **parameters).select(F.col("doc_id").alias("_leaked")).distinct()
-    return documents.join(leaked, documents.doc_id == F.col("_leaked"), "left_anti")
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE,
+                      min_chars: int = MIN_CHARS, items_per_block: int = ITEMS_PER_BLOCK) -> DataFrame:
+    """Documents that hold no benchmark item; columns stay as they are.
+
+    Each row is judged where its text is, so no text is shuffled and ids don't matter.
+    """
+    def holds_item(items):
+        finders = []
+
+        @F.arrow_udf("boolean")
+        def judge(texts: pa.Array) -> pa.Array:
+            if not finders:
+                finders.append(ItemFinder(items.value, error_rate, min_chars))
+            return pa.array([bool(finders[0].find(normalise(text.as_py()))) for text in texts], pa.bool_())
+        return judge
+
+    for block in _item_blocks(benchmark, items_per_block):
+        judge = holds_item(documents.sparkSession.sparkContext.broadcast(block))
+        documents = documents.filter(~judge(F.col("text").cast("string")))
+    return documents

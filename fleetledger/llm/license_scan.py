@@ -9,13 +9,17 @@ exact containment: the part of the template's shingles that occur in and around
 Licenses and their versions often differ in a few words only, so of all templates that match a
 passage the one with the highest containment is reported, and the longest of equal ones.
 
+Templates of fewer than five words have no shingle of their own and are found word for word. Tags of
+the form "SPDX-License-Identifier: MIT" name their licenses, which are reported as they are written.
+
 Punctuation separates words here, because notices are re-flowed and quoted. Defined cases: a
-null text or one of less than five words holds no notice; a notice that occurs repeatedly in a
+null or empty text holds no notice; a notice that occurs repeatedly in a
 document is reported once; every row is a document.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -31,46 +35,63 @@ BANDS = 12
 ROWS = 2
 CONTAINED = 0.8
 WINDOWS_PER_LENGTH = 8
+WORD = r"[^\x09-\x0d\x20!-/:-@\[-`{-~]+"
+# License tags of source files: one identifier, or several joined by AND, OR and WITH.
+SPDX_TAG = re.compile(r"SPDX-License-Identifier:[ \t]*([(A-Za-z0-9][A-Za-z0-9.+-]*(?:[ \t()]+(?:AND|OR|WITH)[ \t(]+[A-Za-z0-9.+-]+)*)")
 
 _SEEDS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
-def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return shingle_hashes(pc.replace_substring_regex(texts, r"[!-/:-@\[-`{-~]+", " "))
+def _shingles(texts: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    return shingle_hashes(pc.replace_substring_regex(texts, r"[!-/:-@\[-`{-~]+", " "), size)
+
+
+def _band_key(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The two 32-bit values of a band as one."""
+    return first << np.uint64(32) | second
 
 
 class TemplateFinder:
     def __init__(self, templates: Mapping[str, str]):
-        """Templates of fewer than five words are left out."""
-        self.by_length: dict[int, list[tuple[str, np.ndarray, np.ndarray]]] = {}
+        self.by_length: dict[int, list[tuple[str, np.ndarray]]] = {}
+        self.short: dict[int, dict[int, str]] = {}  # by number of words: hash of all words together
+        bands: dict[int, list[np.ndarray]] = {}
         for name, text in templates.items():
             hashes, _ = _shingles(pa.array([text]))
-            if len(text.split()) >= SHINGLE_WORDS:
-                lows = np.array([(hashes * seed >> np.uint64(32)).min() for seed in _SEEDS])
-                self.by_length.setdefault(len(hashes), []).append((name, np.unique(hashes), lows))
+            words = len(re.findall(WORD, text))
+            if 0 < words < SHINGLE_WORDS:
+                self.short.setdefault(words, {})[int(_shingles(pa.array([text]), words)[0][0])] = name
+            if words < SHINGLE_WORDS:
+                continue
+            lows = np.array([(hashes * seed >> np.uint64(32)).min() for seed in _SEEDS])
+            self.by_length.setdefault(len(hashes), []).append((name, np.unique(hashes)))
+            bands.setdefault(len(hashes), []).append(_band_key(*lows.reshape(BANDS, ROWS).T))
+        self.keys = {length: np.array(keys) for length, keys in bands.items()}  # templates by bands
 
     def candidates(self, hashes: np.ndarray) -> Iterator[tuple[int, int, str, np.ndarray]]:
         """Windows that agree with a template in a band: start, length, name and shingles of the template."""
-        hits: dict[tuple[int, int], np.ndarray] = {}
+        hits = set()
         beyond = np.full(max(self.by_length, default=0), 1 << 32, np.uint64)  # lets windows pass the end
         for band in range(BANDS):
-            agree: dict[tuple[int, int], np.ndarray] = {}
-            for row in range(band * ROWS, (band + 1) * ROWS):
-                low, span = np.concatenate([hashes * _SEEDS[row] >> np.uint64(32), beyond]), 1
-                for length in sorted(self.by_length):
-                    while 2 * span <= length:  # least value of 1, 2, 4, ... shingles from each position on
-                        low, span = np.minimum(low[:-span], low[span:]), 2 * span
-                    step = max(1, length // WINDOWS_PER_LENGTH)
-                    window = np.minimum(low[: len(hashes)], low[length - span :][: len(hashes)])[::step]
-                    for k, (_, _, lows) in enumerate(self.by_length[length]):
-                        same = window == lows[row]
-                        agree[length, k] = agree[length, k] & same if (length, k) in agree else same
-            for key, same in agree.items():
-                hits[key] = hits[key] | same if key in hits else same
-        for (length, k), found in hits.items():
-            name, shingles, _ = self.by_length[length][k]
-            for window in np.flatnonzero(found).tolist():
-                yield window * max(1, length // WINDOWS_PER_LENGTH), length, name, shingles
+            lows = [np.concatenate([hashes * seed >> np.uint64(32), beyond]) for seed in _SEEDS[band * ROWS : (band + 1) * ROWS]]
+            span = 1
+            for length in sorted(self.by_length):
+                while 2 * span <= length:  # least value of 1, 2, 4, ... shingles from each position on
+                    lows, span = [np.minimum(low[:-span], low[span:]) for low in lows], 2 * span
+                step = max(1, length // WINDOWS_PER_LENGTH)
+                windows = _band_key(*[np.minimum(low[: len(hashes)], low[length - span :][: len(hashes)])[::step] for low in lows])
+                for k, key in enumerate(self.keys[length][:, band]):
+                    hits.update((window * step, length, k) for window in np.flatnonzero(windows == key).tolist())
+        for start, length, k in sorted(hits):
+            yield start, length, *self.by_length[length][k]
+
+    def find_short(self, texts: pa.Array) -> Iterator[tuple[int, str, int]]:
+        """Templates of few words, found as they are: row, name and first word."""
+        for words, names in self.short.items():
+            hashes, bounds = _shingles(texts, words)
+            for place in np.flatnonzero(np.isin(hashes, np.array(list(names), np.uint64))).tolist():
+                row = int(np.searchsorted(bounds, place, side="right")) - 1
+                yield row, names[int(hashes[place])], place - int(bounds[row])
 
     def find(self, texts: pa.Array) -> list[tuple[int, str, float, int]]:
         """Notices in each text: row, template, contained part and first word."""
@@ -85,6 +106,15 @@ class TemplateFinder:
             if part >= CONTAINED:
                 matches.append((part, length, row, name, places))
         best: dict[tuple[int, str], tuple[float, int]] = {}
+        for row, name, first in self.find_short(texts):
+            best.setdefault((row, name), (1.0, first))
+        tagged = pc.fill_null(pc.match_substring(texts, "SPDX-License-Identifier:"), False)
+        for row in np.flatnonzero(tagged.to_numpy(zero_copy_only=False)).tolist():
+            text = texts[row].as_py()
+            for tag in SPDX_TAG.finditer(text):
+                for name in re.findall(r"[A-Za-z0-9.+-]+", tag.group(1)):
+                    if name not in ("AND", "OR", "WITH"):
+                        best.setdefault((row, name.rstrip(".")), (1.0, len(re.findall(WORD, text[: tag.start()]))))
         taken = np.zeros(len(hashes), bool)
         for part, _, row, name, places in sorted(matches, key=lambda m: (-m[0], -m[1], m[2], m[3], m[4][0])):
             if 2 * taken[places].sum() <= len(places):  # else a better template has this passage

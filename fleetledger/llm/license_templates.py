@@ -17,6 +17,22 @@ or (at your option) any later version. This {work} is distributed in the hope th
 but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A
 PARTICULAR PURPOSE. See the GNU {name} for more details."""
 
+GNU_ONLY_NOTICE = """
+This {work} is free software; you can redistribute it and/or modify it under the terms of the GNU
+{name} version {version} as published by the Free Software Foundation. This {work} is distributed in the
+hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} for more details."""
+
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+CC_EDITIONS = {"3.0": "3.0 Unported", "4.0": "4.0 International"}
+
 LICENSE_TEMPLATES = {
     "Apache-2.0 (statement)": "Licensed under the Apache License, Version 2.0.",
     "Apache-2.0": """
@@ -32,13 +48,9 @@ that the following conditions are met: Redistributions of source code must retai
 notice, this list of conditions and the following disclaimer. Redistributions in binary form must
 reproduce the above copyright notice, this list of conditions and the following disclaimer in the
 documentation and/or other materials provided with the distribution.""",
-    "CC-BY-4.0 (statement)": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "CC-BY-NC-4.0 (statement)": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-4.0 (short)": "Licensed under CC BY 4.0.",
-    "CC-BY-SA-4.0 (short)": "Licensed under CC BY-SA 4.0.",
-    "CC-BY-3.0 (statement)": "This work is licensed under a Creative Commons Attribution 3.0 Unported License.",
-    "CC-BY-SA-3.0 (statement)": "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.",
-    "CC-BY-SA-4.0 (statement)": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    **{f"CC-{code}-{version} (statement)": f"This work is licensed under a Creative Commons {name} {edition} License."
+       for code, name in CREATIVE_COMMONS.items() for version, edition in CC_EDITIONS.items()},
+    **{f"CC-{code}-{version} (short)": f"Licensed under CC {code} {version}." for code in CREATIVE_COMMONS for version in CC_EDITIONS},
     "CC0-1.0": """
 To the extent possible under law, the author has waived all copyright and related or neighboring rights
 to this work.""",
@@ -46,10 +58,17 @@ to this work.""",
     **{f"{code} (statement)": f"This work is licensed under the GNU {name}, version {version}." for code, name, version in GNU},
     **{f"{code}-or-later": GNU_NOTICE.format(name=name, version=version, work="library" if name in LIBRARY else "program")
        for code, name, version in GNU},
+    **{f"{code}-only": GNU_ONLY_NOTICE.format(name=name, version=version, work="library" if name in LIBRARY else "program")
+       for code, name, version in GNU},
     "ISC": """
 Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
 hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
-    "MIT (statement)": "Released under the MIT License.",
+    "MIT (released)": "Released under the MIT License.",
+    "MIT (statement)": "Licensed under the MIT License.",
+    "BSD-3-Clause (statement)": "Licensed under the BSD 3-Clause License.",
+    "BSD-2-Clause (statement)": "Licensed under the BSD 2-Clause License.",
+    "OFL-1.1 (statement)": "This Font Software is licensed under the SIL Open Font License, Version 1.1.",
+    "OFL-1.1 (short)": "Licensed under the SIL Open Font License, Version 1.1.",
     "MIT": """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including

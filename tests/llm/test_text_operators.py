@@ -29,20 +29,51 @@ def test_items_are_found_with_errors(spark, documents, prose):
     rows = [(1, f"{prose(50, 4)} {item} end"), (2, prose(300, 5)), (3, wrong), (4, None), (5, ""), (6, "short")]
     for block in (1, 100):
         found = decontaminate.find_items(documents(rows), benchmark, items_per_block=block).collect()
-        assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (1, 5), (3, 1), (3, 5)}
-        assert all((r.distance == 0) == (r.doc_id == 1) for r in found)
-    assert sorted(r.doc_id for r in decontaminate.drop_contaminated(documents(rows), benchmark).collect()) == [2, 4, 5, 6]
+        assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (1, 5), (3, 1), (3, 5), (6, 4)}
+        assert all((r.distance == 0) == (r.doc_id != 3) for r in found)
+    assert sorted(r.doc_id for r in decontaminate.drop_contaminated(documents(rows), benchmark).collect()) == [2, 4, 5]
     assert decontaminate.find_items(documents([]), benchmark.limit(0)).count() == 0
 
 
+def test_short_items_and_the_closest_occurrence(spark, documents, prose):
+    item = prose(30)
+    benchmark = spark.createDataFrame([(1, "Capital of Peru?"), (2, "the end"), (3, item), (4, "")], "item_id long, text string")
+    rows = [(1, "What is the capital  of Peru?"), (2, "capital of peru"), (3, "xcapital of peru? no"), (4, "the end"), (5, "see the end of it"),
+            (6, f"{item.replace('a', 'b', 1)} and {item}"), (None, f"x {item}"), (None, "clean")]
+    found = {(r.doc_id, r.item_id): r.distance for r in decontaminate.find_items(documents(rows), benchmark).collect()}
+    assert found == {(1, 1): 0, (4, 2): 0, (6, 3): 0, (None, 3): 0}
+    left = decontaminate.drop_contaminated(documents(rows), benchmark).collect()
+    assert [(r.doc_id, r.text) for r in left] == [rows[1], rows[2], rows[4], rows[7]]
+
+
+def test_items_equal_a_plain_search(spark, documents):
+    """Every item against every text by the full table of distances."""
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choices("abc", k=rng.randint(1, 4)))
+    items = [" ".join(word() for _ in range(25)) for _ in range(6)]
+
+    def changed(text):
+        for _ in range(rng.randint(0, 6)):
+            k = rng.randrange(len(text))
+            text = text[:k] + rng.choice(["", "x", "ab"]) + text[k + 1 :]
+        return text
+
+    rows = [(k, f"{word()} {changed(rng.choice(items))} {word()}") for k in range(60)]
+    wanted = {(k, i): d for k, text in rows for i, item in enumerate(items)
+              if (d := plain_distance(item, decontaminate.normalise(text))) <= int(len(item) * decontaminate.ERROR_RATE)}
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.distance for r in decontaminate.find_items(documents(rows), benchmark).collect()}
+    assert found == wanted and len({d for d in wanted.values()}) > 2
+
+
 def test_license_notices(documents, prose):
     templates = license_scan.LICENSE_TEMPLATES
     changed = templates["MIT"].replace("free of charge", "without charge").replace("\n", "\n# ")
     rows = [(k, f"{prose(70, k)}\n{text}\n{prose(70, k + 100)}") for k, text in enumerate(templates.values())]
-    rows += [(50, changed), (51, None), (52, ""), (53, prose(2000)), (54, "the mit license")]
+    rows += [(500, changed), (501, None), (502, ""), (503, prose(2000)), (504, "the mit license")]
     found = {(r.doc_id, r.license) for r in license_scan.find_licenses(documents(rows)).collect()}
-    assert {(k, name) for k, name in enumerate(templates)} | {(50, "MIT")} <= found
-    assert not {doc_id for doc_id, _ in found} & {51, 52, 53, 54}
+    assert {(k, name) for k, name in enumerate(templates)} | {(500, "MIT")} <= found
+    assert not {doc_id for doc_id, _ in found} & {501, 502, 503, 504}
 
 
 def test_the_best_license_of_a_passage_is_reported(documents, prose):
@@ -57,6 +88,19 @@ def test_the_best_license_of_a_passage_is_reported(documents, prose):
                      (4, "GPL-2.0-or-later"), (4, "GPL-3.0-or-later")]
 
 
+def test_common_notices_and_tags(documents, prose):
+    gpl2 = license_scan.LICENSE_TEMPLATES["GPL-2.0-only"]
+    texts = {"Licensed under the MIT license.": "MIT (statement)", "SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
+             "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0 (short)", gpl2: "GPL-2.0-only", "// SPDX-License-Identifier: MIT": "MIT",
+             "licensed under the SIL Open Font License, Version 1.1": "OFL-1.1 (short)"}
+    rows = [(k, f"{prose(40, k)}\n{text}\n{prose(40, k + 50)}") for k, text in enumerate(texts)] + [(90, "SPDX-License-Identifier:"), (91, prose(500))]
+    found = sorted((r.doc_id, r.license) for r in license_scan.find_licenses(documents(rows)).collect())
+    assert found == list(enumerate(texts.values()))
+    either = documents([(1, "x\nSPDX-License-Identifier: (MIT OR GPL-2.0+ WITH Classpath-exception-2.0)\ny z"), (2, "use the WTFPL, please"), (3, "wtfpl"), (4, "wt fpl")])
+    found = sorted((r.doc_id, r.license, r.first_word) for r in license_scan.find_licenses(either, {"WTFPL": "WTFPL"}).collect())
+    assert found == [(1, "Classpath-exception-2.0", 1), (1, "GPL-2.0+", 1), (1, "MIT", 1), (2, "WTFPL", 2), (3, "WTFPL", 0)]
+
+
 def test_languages_are_learned(documents):
     rng = random.Random(2)
     syllables = {"aa": ["the", "ing", "and", "ou"], "bb": ["ein", "sch", "ung", "ü"], "cc": ["ción", "que", "los", "ñ"]}
