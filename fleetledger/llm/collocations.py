@@ -6,13 +6,13 @@ words are counted per language, and every phrase is judged by its best-explained
 Counts live in weighted acyclic automata: a path of words leads to a state that holds the phrase's
 count, and equal states are stored once. Each shard of the corpus sorts its phrases and builds such
 automata one phrase after another, one automaton for each range of first words. Those of all shards
-are then united range by range, with counts added. A second set of automata reads phrases backwards.
+are then united range by range, with counts added. The frequent phrases then go into automata backwards.
 On the path to a phrase lie the counts of all its beginnings, on the backward path those of all its
 ends, so both parts of every cut are read off on the way, and so is the commonest longer phrase.
 
 Most phrases are too rare to matter. A phrase cannot be more frequent than the phrases inside it, so
-before the automata are built the corpus is read once for each shorter length, and hashes that are
-frequent enough are marked in a bitmap of fixed size. Only phrases made of marked ones go on. A full
+before the automata are built the corpus is read once for each length, and hashes that are frequent
+enough are marked in a bitmap of fixed size. Only phrases made of marked ones go on. A full
 bitmap lets more phrases through, never fewer; results are exact.
 
 Very common first words have many phrases. Words that make up a thousandth of the corpus, at most a
@@ -34,23 +34,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetledger.llm.scratch import store
-from fleetledger.llm.words import mix
+from fleetledger.llm.words import blocks, mix
 
 MAX_WORDS = 4
 MIN_COUNT = 30
 COVERED = 80  # a phrase is dropped if a longer one makes up this percentage of its occurrences
-BLOCK_BYTES = 1 << 21
-ROWS_PER_FLUSH = 1 << 21
-PHRASES_PER_FLUSH = 1 << 18
+BLOCK_BYTES = 1 << 20
+ROWS_PER_FLUSH = 1 << 20
+PHRASES_PER_FLUSH = 1 << 19
 BITMAP_BITS = 1 << 26  # 8 MB
 _PART_BITS = 1 << 15  # what one value of bitmap_construct_agg holds
-PHRASES_PER_RANGE = 10_000
+PHRASES_PER_RANGE = 50_000
 SPREAD = 16  # ranges of a very common first word
-BACKWARDS = 1 << 30
+RANKING_PARTS = 64
+HASH_BITS = np.uint64((1 << 40) - 1)  # of a phrase's hash, when only counted
 
 _BASE, _SEED = 0x9E3779B97F4A7C15, np.uint64(0x2545F4914F6CDD1D)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+_LOWER_BYTES = _LOWER.tobytes()
 _VALUE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))[_LOWER]
 _BREAK = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _GAP = _BREAK | np.isin(np.arange(256), list(b" \t"))
@@ -67,9 +69,14 @@ def _power(base: int, length: int) -> np.ndarray:
 
 def text_blocks(batch: pa.RecordBatch, limit: int = BLOCK_BYTES) -> Iterator[tuple[str, bytes]]:
     """Texts of each language joined by line ends, in blocks of about ``limit`` bytes that end with a piece."""
-    texts: dict[str, list[str]] = {}
-    for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
-        texts.setdefault(lang, []).append(text)
+    for part in blocks(batch, "text", 4 * limit):
+        texts: dict[str, list[str]] = {}
+        for lang, text in zip(part.column("lang").to_pylist(), part.column("text").to_pylist()):
+            texts.setdefault(lang, []).append(text)
+        yield from _cut(texts, limit)
+
+
+def _cut(texts: dict[str, list[str]], limit: int) -> Iterator[tuple[str, bytes]]:
     for lang, some in texts.items():
         raw, start = "\n".join(some).encode(), 0
         while start < len(raw):
@@ -110,9 +117,8 @@ class Words:
             hashes = mix(before[at] * np.uint64(3) + self.hashes[at + words - 1] + _SEED)
             yield words, at, hashes
 
-    def text(self, first: int, words: int) -> tuple[str, ...]:
-        return tuple(self.raw[s:e].translate(bytes(_LOWER)).decode()
-                     for s, e in zip(self.starts[first : first + words], self.ends[first : first + words]))
+    def text(self, word: int) -> str:
+        return self.raw[self.starts[word] : self.ends[word]].translate(_LOWER_BYTES).decode()
 
 
 def is_marked(marked: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -135,7 +141,7 @@ def _count_hashes(marked, words: int):
             for lang, raw in text_blocks(batch):
                 for length, _, found in Words(lang, raw).phrases(marked.value if marked else None, words):
                     if length == words:
-                        keys, sums = np.unique(found, return_counts=True)
+                        keys, sums = np.unique(found & HASH_BITS, return_counts=True)
                         hashes.append(keys)
                         counts.append(sums)
                         rows += len(keys)
@@ -195,77 +201,100 @@ def unite(total: list, words: list[str], codes: list[int]) -> None:
     add(total, places[-1])
 
 
-def _build_automata(marked, common, ranges: int):
+def automata_by_range(lang: str, phrases: list[tuple[tuple[str, ...], int]], common: set[str], ranges: int,
+                      words: int) -> Iterator[pa.RecordBatch]:
+    """One automaton for each range of first words. The empty phrase of the first one counts the ``words`` read."""
+    parts: dict[int, list] = {0: [((), words)]}
+    for phrase, n in phrases:
+        turns = [0]
+        if phrase[0] in common:  # alone it goes to all its ranges
+            turns = range(SPREAD) if len(phrase) == 1 else [zlib.crc32(phrase[1].encode()) % SPREAD]
+        for part in {(zlib.crc32(phrase[0].encode()) + turn) % ranges for turn in turns}:
+            parts.setdefault(part, []).append((phrase, n))
+    phrases.clear()
+    while parts:
+        part, some = parts.popitem()
+        automaton = Automaton(sorted(some))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([lang]), pa.array([part], pa.int64()), pa.array([list(automaton.words)], pa.list_(pa.string())),
+             pa.array([automaton.codes], pa.list_(pa.int32()))], names=["lang", "part", "words", "codes"])
+
+
+class Shard:
+    """Frequent phrases of one language in one part of the corpus."""
+
+    def __init__(self):
+        self.words, self.common = 0, set()
+        self.phrases: dict[int, tuple[str, ...]] = {}
+        self.hashes, self.counts = [], []
+
+    def add(self, block: Words, marked: np.ndarray, common: np.ndarray) -> None:
+        self.words += len(block.starts)
+        word_hashes = block.hashes.tolist()
+        for length, at, hashes in block.phrases(marked, MAX_WORDS):
+            frequent = is_marked(marked, hashes)
+            keys, first, sums = np.unique(hashes[frequent], return_index=True, return_counts=True)
+            self.hashes.append(keys)
+            self.counts.append(sums)
+            for key, place in zip(keys.tolist(), at[frequent][first].tolist()):
+                if key not in self.phrases:  # the words of a longer phrase were met as phrases of one word
+                    self.phrases[key] = ((block.text(place),) if length == 1 else
+                                         tuple(self.phrases[word][0] for word in word_hashes[place : place + length]))
+            if length == 1:
+                self.common.update(self.phrases[key][0] for key in keys[np.isin(keys & HASH_BITS, common)].tolist())
+
+    def counted(self) -> list[tuple[tuple[str, ...], int]]:
+        if not self.hashes:
+            return []
+        return [(self.phrases.pop(key), n) for key, n in zip(*(x.tolist() for x in _sums(self.hashes, self.counts)))]
+
+
+def _build_forwards(marked, common, ranges: int):
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[str, dict[int, list]] = {}
-        words_seen: dict[str, int] = {}
-        spread = set(common.value)
-
-        def flush() -> Iterator[pa.RecordBatch]:
-            for lang, seen in words_seen.items():
-                parts: dict[int, list] = {0: []}
-                for n, phrase, ends in counts.get(lang, {}).values():
-                    for way in (1, -1):
-                        side = 0 if way == 1 else BACKWARDS
-                        hashes, read = ends[::way], phrase[::way]
-                        if hashes[0] not in spread:
-                            turns = [0]
-                        else:  # the common word alone goes to all its ranges
-                            turns = range(SPREAD) if len(read) == 1 else [zlib.crc32(read[1].encode()) % SPREAD]
-                        for part in {(hashes[0] + turn) % ranges for turn in turns}:
-                            parts.setdefault(side + part, []).append((read, n))
-                rows = [(part, Automaton(sorted(phrases))) for part, phrases in parts.items()]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(rows)), pa.array([part for part, _ in rows], pa.int64()),
-                     pa.array([seen * (part == 0) for part, _ in rows], pa.int64()),
-                     pa.array([list(a.words) for _, a in rows], pa.list_(pa.string())), pa.array([a.codes for _, a in rows], pa.list_(pa.int64()))],
-                    names=["lang", "part", "n", "words", "codes"])
-
-        held = 0
+        shards: dict[str, Shard] = {}
         for batch in batches:
             for lang, raw in text_blocks(batch):
-                block = Words(lang, raw)
-                words_seen[lang] = words_seen.get(lang, 0) + len(block.starts)
-                known = counts.setdefault(lang, {})
-                for length, at, hashes in block.phrases(marked.value, MAX_WORDS):
-                    if length < MAX_WORDS:
-                        frequent = is_marked(marked.value, hashes)
-                        at, hashes = at[frequent], hashes[frequent]
-                    keys, first, sums = np.unique(hashes, return_index=True, return_counts=True)
-                    for key, place, n in zip(keys.tolist(), at[first].tolist(), sums.tolist()):
-                        if key in known:
-                            known[key][0] += n
-                        else:
-                            ends = (int(block.hashes[place]), int(block.hashes[place + length - 1]))
-                            known[key] = [n, block.text(place, length), ends]
-                            held += 1
-                if held > PHRASES_PER_FLUSH:
-                    yield from flush()
-                    counts, words_seen, held = {}, {}, 0
-        yield from flush()
+                shards.setdefault(lang, Shard()).add(Words(lang, raw), marked.value, common)
+                if sum(len(shard.phrases) for shard in shards.values()) > PHRASES_PER_FLUSH:
+                    yield from flush(shards)
+        yield from flush(shards)
+
+    def flush(shards: dict[str, Shard]) -> Iterator[pa.RecordBatch]:
+        while shards:
+            lang, shard = shards.popitem()
+            yield from automata_by_range(lang, shard.counted(), shard.common, ranges, shard.words)
     return build
 
 
-def _read_paths(min_count: int):
+def _build_backwards(common: set[tuple[str, str]], ranges: int):
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            phrases: dict[str, list] = {}
+            for lang, phrase, n in zip(*(column.to_pylist() for column in batch.columns)):
+                phrases.setdefault(lang, []).append((tuple(phrase.split(" ")[::-1]), n))
+            for lang, some in phrases.items():
+                yield from automata_by_range(lang, some, {word for of, word in common if of == lang}, ranges, 0)
+    return build
+
+
+def _read_paths(min_count: int, backwards: bool):
     """Unite the automata of each range and read every frequent phrase with the counts along its path."""
-    def rows_of(lang: str, part: int, total: list) -> pa.RecordBatch:
-        rows = []
+    def rows_of(lang: str, total: list) -> pa.RecordBatch:
+        rows = [("", total[0], [], 0)]
 
         def walk(node: list, phrase: tuple[str, ...], passed: list[int]) -> None:
             for word, (count, longer) in node[1].items():
                 if count >= min_count:
                     path = (*phrase, word)
-                    if phrase:
-                        rows.append((" ".join(path if part < BACKWARDS else path[::-1]), count, passed,
-                                     max((n for n, _ in longer.values() if n >= min_count), default=0)))
-                    walk((count, longer), path, [*passed, count])
+                    most = max((n for n, _ in longer.values() if n >= min_count), default=0) if phrase else 0
+                    rows.append((" ".join(path[::-1] if backwards else path), count, passed, most))
+                    walk([count, longer], path, [*passed, count])
 
         walk(total, (), [])
-        phrases, counts, passed, longer = zip(*rows) if rows else ([],) * 4
+        phrases, counts, passed, longer = zip(*rows)
         return pa.RecordBatch.from_arrays(
-            [pa.array([lang] * len(rows), pa.string()), pa.array([part >= BACKWARDS] * len(rows), pa.bool_()),
-             pa.array(phrases, pa.string()), pa.array(counts, pa.int64()), pa.array(passed, pa.list_(pa.int64())),
-             pa.array(longer, pa.int64())], names=["lang", "backwards", "phrase", "a", "passed", "longer"])
+            [pa.array([lang] * len(rows), pa.string()), pa.array(phrases, pa.string()), pa.array(counts, pa.int64()),
+             pa.array(passed, pa.list_(pa.int64())), pa.array(longer, pa.int64())], names=["lang", "phrase", "a", "passed", "longer"])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, total = None, [0, {}]
@@ -274,14 +303,22 @@ def _read_paths(min_count: int):
                 lang, part, words, codes = (batch.column(k)[row].as_py() for k in ("lang", "part", "words", "codes"))
                 if (lang, part) != current:
                     if current:
-                        yield rows_of(*current, total)
+                        yield rows_of(current[0], total)
                     current, total = (lang, part), [0, {}]
                 unite(total, words, codes)
         if current:
-            yield rows_of(*current, total)
+            yield rows_of(current[0], total)
     return read
 
 
+def _unite_ranges(automata: DataFrame, min_count: int, backwards: bool) -> DataFrame:
+    parts = automata.repartition("lang", "part").sortWithinPartitions("lang", "part")
+    return parts.mapInArrow(_read_paths(min_count, backwards), "lang string, phrase string, a long, passed array<long>, longer long")
+
+
+AUTOMATA = "lang string, part long, words array<string>, codes array<int>"
+
+
 def _frequent(texts: DataFrame, marked, words: int, min_count: int) -> DataFrame:
     """Hashes of all phrases of ``words`` words that may occur ``min_count`` times, with their counts."""
     counts = texts.mapInArrow(_count_hashes(marked, words), "hash long, n long")
@@ -307,23 +344,26 @@ def count_phrases(documents: DataFrame, min_count: int = MIN_COUNT) -> tuple[Dat
     context = documents.sparkSession.sparkContext
     texts = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
                              F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    bitmap, marked, phrases, common = np.zeros(BITMAP_BITS // 8, np.uint8), None, 0, []
-    for words in range(1, MAX_WORDS):
+    bitmap, marked, phrases = np.zeros(BITMAP_BITS // 8, np.uint8), None, 0
+    for words in range(1, MAX_WORDS + 1):
         frequent = _frequent(texts, marked, words, min_count)
         if words == 1:
             total = frequent.agg(F.sum("n")).first()[0] or 0
-            common = [row.hash % (1 << 64) for row in frequent.filter(F.col("n") * 1000 >= total).select("hash").collect()]
+            common = np.array([row.hash for row in frequent.filter(F.col("n") * 1000 >= total).select("hash").collect()], np.uint64)
         phrases += _mark(bitmap, frequent)
         marked = context.broadcast(bitmap.copy())
-    build = _build_automata(marked, context.broadcast(common), 1 + phrases // PHRASES_PER_RANGE)
-    automata = store(texts.mapInArrow(build, "lang string, part long, n long, words array<string>, codes array<long>"), "phrase-automata")
-    read = (automata.select("lang", "part", "words", "codes").repartition("lang", "part").sortWithinPartitions("lang", "part")
-            .mapInArrow(_read_paths(min_count), "lang string, backwards boolean, phrase string, a long, passed array<long>, longer long"))
-    read = store(read, "phrase-counts")
-    forwards = read.filter("not backwards").select("lang", "phrase", "a", F.col("passed").alias("firsts"), "longer")
-    backwards = read.filter("backwards").select("lang", "phrase", F.col("passed").alias("lasts"), F.col("longer").alias("before"))
-    both = forwards.join(backwards, ["lang", "phrase"]).withColumn("longer", F.greatest("longer", "before")).drop("before")
-    return both, automata.groupBy("lang").agg(F.sum("n").alias("n"))
+    ranges = 1 + phrases // PHRASES_PER_RANGE
+    automata = texts.mapInArrow(_build_forwards(marked, common, ranges), AUTOMATA)
+    forwards = store(_unite_ranges(automata, min_count, False), "phrases")
+    # A common word was read in each of its ranges, always with its full count.
+    single = forwards.filter((F.size("passed") == 0) & (F.col("phrase") != "")).select("lang", "phrase", "a").distinct()
+    common = {(row.lang, row.phrase) for row in single.filter(F.col("a") * 1000 >= total).collect()}
+    read, forwards = forwards.filter("phrase = ''"), forwards.filter(F.size("passed") > 0)
+    ends = single.union(forwards.select("lang", "phrase", "a")).mapInArrow(_build_backwards(common, ranges), AUTOMATA)
+    backwards = _unite_ranges(ends, min_count, True).select("lang", "phrase", F.col("passed").alias("lasts"), F.col("longer").alias("before"))
+    both = (forwards.withColumnRenamed("passed", "firsts").join(backwards, ["lang", "phrase"])
+            .withColumn("longer", F.greatest("longer", "before")).drop("before"))
+    return both, read.groupBy("lang").agg(F.sum("a").alias("n"))
 
 
 def find_collocations(documents: DataFrame, min_count: int = MIN_COUNT, covered: int = COVERED, top: int = 2000) -> DataFrame:
@@ -342,6 +382,9 @@ def find_collocations(documents: DataFrame, min_count: int = MIN_COUNT, covered:
                                                                 cut["r"].alias("r"))))
     # A longer phrase with that many occurrences contains one that is longer by a single word and has as many.
     kept = phrases.filter(100 * F.col("longer") < covered * F.col("a")).select("lang", "phrase", "a", scored.alias("cut"))
-    best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = kept.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top)
-    return ranked.join(words, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+    best = [F.desc("cut.score"), F.desc("a"), F.asc("phrase")]
+    # The best of every part first, so that one task never ranks all phrases of a language.
+    part = F.pmod(F.xxhash64("phrase"), F.lit(RANKING_PARTS))
+    for keys in (["lang", part], ["lang"]):
+        kept = kept.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*best))).filter(F.col("rank") <= top)
+    return kept.join(words, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")

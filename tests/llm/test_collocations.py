@@ -56,7 +56,7 @@ def test_small_blocks_ranges_and_flushes_change_nothing(documents, monkeypatch):
     for limit, seen in zip((50, 1 << 21), counts):
         for lang, raw in collocations.text_blocks(batch, limit):
             block = collocations.Words(lang, raw)
-            seen.update((lang, block.text(k, 1)) for k in range(len(block.starts)))
+            seen.update((lang, block.text(k)) for k in range(len(block.starts)))
     assert counts[0] == counts[1]
 
 
