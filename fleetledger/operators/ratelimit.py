@@ -4,8 +4,7 @@ A window opens at a client's first hit and lasts 15 minutes; hits beyond the lim
 it are refused, and refused hits still count. Because each window is anchored at the hit
 that opened it, this is an ordered fold per (ip, limiter), not a tumbling ``window()``.
 The batch form streams each key's hits through ``mapInPandas`` over hash-partitioned,
-sorted partitions (constant memory per key); the streaming form keeps the same two
-values per key in ``applyInPandasWithState``.
+sorted partitions (constant memory per key); ``streaming.limits`` has the streaming form.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.times import from_micros, micros
@@ -37,15 +36,20 @@ LIMITED_ROUTES = (
 )
 
 
-def limited_hits(api_requests: DataFrame) -> DataFrame:
-    """Hits of rate-limited routes: req_id, ts, ip, limiter."""
+def limiter_of_route() -> Column:
+    """Name of the limiter that counts a request; NULL if none does."""
     limiter = None
     for method, path, name in LIMITED_ROUTES:
         match = F.col("path").startswith(path) if path.endswith("/") else (F.col("path") == path)
         cond = (F.col("method") == method) & match
         limiter = F.when(cond, F.lit(name)) if limiter is None else limiter.when(cond, F.lit(name))
+    return limiter
+
+
+def limited_hits(api_requests: DataFrame) -> DataFrame:
+    """Hits of rate-limited routes: req_id, ts, ip, limiter."""
     r = request_rows(api_requests, "req_id", "ts", "ip", "method", "path")
-    return r.withColumn("limiter", limiter).filter(F.col("limiter").isNotNull()).select("req_id", "ts", "ip",
+    return r.withColumn("limiter", limiter_of_route()).filter(F.col("limiter").isNotNull()).select("req_id", "ts", "ip",
                                                                                       "limiter")
 
 
