@@ -166,9 +166,9 @@ def redeem_otps(attempts: DataFrame, codes: DataFrame) -> DataFrame:
               .when(F.col("__live"), F.lit("invalid_code"))
               .when(F.col("__any_live") == 1, F.lit("invalid_code"))
               .otherwise(F.lit("expired")))
-    judged = cur.select("req_id", "user_id", "source", reason.alias("reason"))
+    judged = cur.select("req_id", "ts", "user_id", "source", reason.alias("reason"), F.col("__cur.id").alias("issue_req"))
     unknown = attempts.filter(F.col("user_id").isNull()).select(
-        "req_id", "user_id", "source", F.lit("unknown_user").alias("reason"))
+        "req_id", "ts", "user_id", "source", F.lit("unknown_user").alias("reason"), F.lit(None).cast("long").alias("issue_req"))
     return judged.unionByName(unknown).withColumn("accepted", F.col("reason").isNull())
 
 
@@ -218,7 +218,7 @@ def redeem_resets(api_requests: DataFrame, users: DataFrame) -> DataFrame:
               .when(F.col("__any_live") == 1, F.lit("used"))
               .otherwise(F.lit("expired")))
     return j.select("req_id", "ts", F.col("token_user").alias("user_id"), reason.isNull().alias("accepted"),
-                    reason.alias("reason"), "new_password_hash")
+                    reason.alias("reason"), "new_password_hash", "issue_req")
 
 
 def change_passwords(api_requests: DataFrame, users: DataFrame) -> DataFrame:
@@ -421,7 +421,25 @@ def verify_emails(api_requests: DataFrame, registrations: DataFrame) -> DataFram
               .when(F.col("__live") | (F.col("__any_live") == 1), F.lit("invalid_token"))
               .otherwise(F.lit("expired")))
     return j.select("req_id", "ts", F.col("token_user").alias("user_id"), reason.isNull().alias("accepted"),
-                    reason.alias("reason"))
+                    reason.alias("reason"), "issue_req")
+
+
+def token_states(tokens: DataFrame, issued: DataFrame, ends: DataFrame, end_of_log: DataFrame) -> DataFrame:
+    """State of every minted token when the log ends.
+
+    ``issued`` names the tokens that came to exist and ``ends`` those that were used or revoked, both by the request
+    that minted them (``issue_req``) and ``kind``; ``ends`` also has ``end`` and ``at``. All others are voided by a
+    newer one, expired, or live; tokens of refused requests are ``not_issued``.
+    """
+    by_request = [F.col("issue_req").alias("req_id"), "kind"]
+    exists = issued.select(*by_request, F.lit(True).alias("exists")).distinct()
+    first = ends.groupBy("issue_req", "kind").agg(F.min(F.struct("at", "end")).alias("first")).select(*by_request, "first")
+    rows = tokens.join(exists, ["req_id", "kind"], "left").join(first, ["req_id", "kind"], "left").join(F.broadcast(end_of_log))
+    status = (F.when(F.col("exists").isNull(), "not_issued").when(F.col("first").isNotNull(), F.col("first.end"))
+              .when(F.col("superseded_at") < F.col("expires_at"), "voided")
+              .when(F.col("expires_at") < F.col("end_of_log"), "expired").otherwise("live"))
+    return rows.select("req_id", "kind", "token", "issued_at", "expires_at", status.alias("status"),
+                       F.when(status == "used", F.col("first.at")).alias("used_at"))
 
 
 def notification_outbox(api_requests: DataFrame, users: DataFrame, registrations: DataFrame,

@@ -70,8 +70,10 @@ def payers_by_phone(users: DataFrame) -> DataFrame:
 
 
 def _wallet_lookup(wallets: DataFrame, prefix: str) -> DataFrame:
-    return wallets.select(F.col("user_id").alias(f"{prefix}user"), F.col("id").alias(f"{prefix}wallet_id"),
-                          F.col("is_active").alias(f"{prefix}active"), F.col("balance").alias(f"{prefix}balance"))
+    """The wallet that serves each user: the one with the smallest id if there are several."""
+    first = wallets.groupBy(F.col("user_id").alias(f"{prefix}user")).agg(F.min(F.struct("id", "is_active", "balance")).alias("w"))
+    return first.select(f"{prefix}user", F.col("w.id").alias(f"{prefix}wallet_id"), F.col("w.is_active").alias(f"{prefix}active"),
+                        F.col("w.balance").alias(f"{prefix}balance"))
 
 
 def _attach_payer(df: DataFrame, users: DataFrame, wallets: DataFrame) -> DataFrame:

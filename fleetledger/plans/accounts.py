@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import account_replay
 from ..operators import accounts as acc
+from ..operators import sessions_tokens
 from ..sources.runs import run_folder, write_table
 from ..sources.snapshots import write_snapshot
 from ..session import checkpoint_dir
@@ -103,76 +104,51 @@ FROM users
 """
 
 
+def _refresh_chains(t: Tables, otps: DataFrame | None = None, regs: DataFrame | None = None, resets: DataFrame | None = None):
+    logins = acc.apply_logins(acc.login_rows(t.api_requests, t.users), otps or _otp_verdicts(t))
+    regs = regs or acc.register_users(t.api_requests, t.users)
+    changes = sessions_tokens.password_changes(resets or acc.redeem_resets(t.api_requests, t.users),
+                                               acc.change_passwords(t.api_requests, t.users)).checkpoint()
+    return *sessions_tokens.resolve_refresh_chains(t.api_requests, t.users, logins, regs, changes), changes
+
+
 def token_audit(spark: SparkSession, root: str) -> DataFrame:
     """Lifecycle of every minted token at the end of the log.
 
-    status: 'not_issued' (the minting request failed, so the token never existed), 'used',
-    'voided' (superseded by a reissue before use), 'expired', or 'live'. Columns: req_id,
-    kind, token, issued_at, expires_at, status, used_at.
+    status: 'used', 'revoked' (a refresh token whose user changed the password), 'voided' (replaced by a newer one
+    before use), 'expired', 'live', or 'not_issued' (the request that minted it was refused, so it never existed).
     """
     t = Tables(spark, root)
-    tokens = acc.issue_tokens(t.api_requests)
-    end = t.api_requests.agg(F.max("ts").alias("__end"))
-    logins = acc.apply_logins(acc.login_rows(t.api_requests, t.users), _otp_verdicts(t))
-    regs = acc.register_users(t.api_requests, t.users)
-    known = acc.users_by_email(t.users)
-    minting = (logins.select("req_id", "accepted")
-               .unionByName(regs.select("req_id", "accepted")))
-    issue_rows = acc.auth_rows(t.api_requests, "POST", f"{acc.AUTH}/generate-otp").unionByName(
-        acc.auth_rows(t.api_requests, "POST", f"{acc.AUTH}/forgot-password"))
-    issue_ok = issue_rows.join(known, "ekey", "left").select(
-        "req_id", F.col("matched_user").isNotNull().alias("accepted"))
-    issued = minting.unionByName(issue_ok).withColumnRenamed("accepted", "__ok").withColumnRenamed("req_id", "__rid")
-    otp_uses = _otp_verdicts(t).filter(F.col("accepted") & (F.col("source") == "verify"))
-    verify_rows = acc.auth_rows(t.api_requests, "POST", f"{acc.AUTH}/verify-otp").select(
-        F.col("req_id").alias("__vr"), "ts", acc.field("code").alias("__code"))
-    otp_used = otp_uses.join(verify_rows, otp_uses.req_id == verify_rows.__vr).select(
-        F.col("__code").alias("__tok"), F.col("ts").alias("__used"))
-    reset_used = acc.redeem_resets(t.api_requests, t.users).filter("accepted").join(
-        acc.auth_rows(t.api_requests, "POST", f"{acc.AUTH}/reset-password").select(
-            F.col("req_id").alias("__rr"), acc.field("token").alias("__tok")),
-        F.col("req_id") == F.col("__rr")).select("__tok", F.col("ts").alias("__used"))
-    verify_used = acc.verify_emails(t.api_requests, regs).filter("accepted").join(
-        acc.request_rows(t.api_requests, "req_id", "path").select(
-            F.col("req_id").alias("__er"), acc.last_segment(F.col("path")).alias("__tok")),
-        F.col("req_id") == F.col("__er")).select("__tok", F.col("ts").alias("__used"))
-    used = otp_used.unionByName(reset_used).unionByName(verify_used).groupBy("__tok").agg(
-        F.min("__used").alias("__used"))
-    j = tokens.join(issued, tokens.req_id == issued.__rid, "left").join(used, tokens.token == used.__tok, "left")
-    j = j.join(F.broadcast(end), how="inner")
-    status = (F.when(F.col("__rid").isNotNull() & ~F.col("__ok"), F.lit("not_issued"))
-              .when(F.col("__used").isNotNull(), F.lit("used"))
-              .when(F.col("superseded_at").isNotNull() & (F.col("superseded_at") < F.col("expires_at")),
-                    F.lit("voided"))
-              .when(F.col("expires_at") < F.col("__end"), F.lit("expired"))
-              .otherwise(F.lit("live")))
-    return j.select("req_id", "kind", "token", "issued_at", "expires_at", status.alias("status"),
-                    F.col("__used").alias("used_at"))
-
-
-def _refresh_chains(t: Tables):
-    from ..operators import sessions_tokens as st
-    logins = acc.apply_logins(acc.login_rows(t.api_requests, t.users), _otp_verdicts(t))
-    regs = acc.register_users(t.api_requests, t.users)
-    changes = st.password_changes(acc.redeem_resets(t.api_requests, t.users),
-                                  acc.change_passwords(t.api_requests, t.users))
-    changes = changes.checkpoint(eager=True)
-    tokens, judged = st.resolve_refresh_chains(t.api_requests, t.users, logins, regs, changes)
-    return st, tokens, judged, changes
+    checkpoint_dir(spark)
+    otps, resets = _otp_verdicts(t).checkpoint(), acc.redeem_resets(t.api_requests, t.users).checkpoint()
+    regs = acc.register_users(t.api_requests, t.users).checkpoint()
+    tokens, judged, changes = _refresh_chains(t, otps, regs, resets)
+    asked = lambda path, kind: acc.issued_by_known_email(t.api_requests, t.users, f"{acc.AUTH}/{path}", kind).select(
+        "issue_req", F.lit(kind).alias("kind"))
+    joined = regs.filter("accepted").select(F.col("req_id").alias("issue_req"), F.lit("EMAIL_VERIFICATION").alias("kind"))
+    issued = (asked("generate-otp", "OTP").union(asked("forgot-password", "PASSWORD_RESET")).union(joined)
+              .union(tokens.select("issue_req", F.lit("REFRESH"))))
+    used = lambda verdicts, kind: verdicts.filter("accepted").select("issue_req", F.lit(kind).alias("kind"), F.lit("used").alias("end"), F.col("ts").alias("at"))
+    consumed = judged.withColumn("accepted", F.col("consumes"))
+    revoked = sessions_tokens.revoke_sessions(tokens, judged, changes).join(tokens.select("token", "issue_req"), "token").select(
+        "issue_req", F.lit("REFRESH"), F.lit("revoked"), "revoked_at")
+    ends = (used(otps, "OTP").union(used(resets, "PASSWORD_RESET")).union(used(acc.verify_emails(t.api_requests, regs), "EMAIL_VERIFICATION"))
+            .union(used(consumed, "REFRESH")).union(revoked))
+    end_of_log = t.api_requests.agg(F.max("ts").alias("end_of_log"))
+    return acc.token_states(acc.issue_tokens(t.api_requests), issued, ends, end_of_log)
 
 
 def rotate_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Refresh and logout verdicts over resolved refresh-token chains."""
     t = Tables(spark, root)
-    st, _tokens, judged, _changes = _refresh_chains(t)
-    return st.rotate_sessions(st.presenters(t.api_requests), judged)
+    _, judged, _ = _refresh_chains(t)
+    return sessions_tokens.rotate_sessions(sessions_tokens.presenters(t.api_requests), judged)
 
 
 def revoke_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Refresh tokens killed by a password change or reset of their user."""
     t = Tables(spark, root)
-    st, tokens, judged, changes = _refresh_chains(t)
-    return st.revoke_sessions(tokens, judged, changes)
+    return sessions_tokens.revoke_sessions(*_refresh_chains(t))
 
 
 def replay_accounts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
