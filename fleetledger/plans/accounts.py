@@ -40,23 +40,37 @@ def redeem_otps(spark: SparkSession, root: str) -> DataFrame:
     return v.select("req_id", "user_id", "accepted", "reason")
 
 
-def apply_logins(spark: SparkSession, root: str) -> DataFrame:
-    """Login verdicts."""
-    t = Tables(spark, root)
-    v = acc.apply_logins(acc.login_rows(t.api_requests, t.users), _otp_verdicts(t))
-    return v.select("req_id", "user_id", "accepted", "reason")
+def apply_logins(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Login verdicts.
 
+    Writes ``users`` with their last login below ``out`` (a new folder; by default one for this run).
+    """
+    t, out = Tables(spark, root), out or run_folder(spark, "apply-logins")
+    verdicts = write_table(acc.apply_logins(acc.login_rows(t.api_requests, t.users), _otp_verdicts(t)), out, "verdicts")
+    write_snapshot(spark, {"users": acc.last_logins(t.users, verdicts)}, out)
+    return verdicts.select("req_id", "user_id", "accepted", "reason")
 
-def redeem_resets(spark: SparkSession, root: str) -> DataFrame:
-    """Password reset verdicts."""
-    t = Tables(spark, root)
-    return acc.redeem_resets(t.api_requests, t.users).select("req_id", "user_id", "accepted", "reason")
 
+def redeem_resets(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Password reset verdicts.
+
+    Writes ``users`` with their new password hashes below ``out`` (a new folder; by default one for this run).
+    """
+    t, out = Tables(spark, root), out or run_folder(spark, "redeem-resets")
+    verdicts = write_table(acc.redeem_resets(t.api_requests, t.users), out, "verdicts")
+    write_snapshot(spark, {"users": acc.apply_new_hashes(t.users, verdicts)}, out)
+    return verdicts.select("req_id", "user_id", "accepted", "reason")
 
-def change_passwords(spark: SparkSession, root: str) -> DataFrame:
-    """Password change verdicts."""
-    t = Tables(spark, root)
-    return acc.change_passwords(t.api_requests, t.users).select("req_id", "user_id", "accepted", "reason")
+
+def change_passwords(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Password change verdicts.
+
+    Writes ``users`` with their new password hashes below ``out`` (a new folder; by default one for this run).
+    """
+    t, out = Tables(spark, root), out or run_folder(spark, "change-passwords")
+    verdicts = write_table(acc.change_passwords(t.api_requests, t.users), out, "verdicts")
+    write_snapshot(spark, {"users": acc.apply_new_hashes(t.users, verdicts)}, out)
+    return verdicts.select("req_id", "user_id", "accepted", "reason")
 
 
 def patch_profiles(spark: SparkSession, root: str) -> DataFrame:
@@ -65,10 +79,15 @@ def patch_profiles(spark: SparkSession, root: str) -> DataFrame:
     return acc.patch_profiles(t.api_requests, t.users)
 
 
-def erase_accounts(spark: SparkSession, root: str) -> DataFrame:
-    """Account deletion verdicts."""
-    t = Tables(spark, root)
-    return acc.erase_accounts(t.api_requests, t.users).select("req_id", "user_id", "accepted", "reason")
+def erase_accounts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Account deletion verdicts.
+
+    Writes ``users``, ``wallets`` and ``transactions`` without those of erased users below ``out`` (a new folder; by default one for this run).
+    """
+    t, out = Tables(spark, root), out or run_folder(spark, "erase-accounts")
+    verdicts = write_table(acc.erase_accounts(t.api_requests, t.users), out, "verdicts")
+    write_snapshot(spark, acc.cascade_erase(verdicts, t.users, t.wallets, t.transactions), out)
+    return verdicts.select("req_id", "user_id", "accepted", "reason")
 
 
 def register_users(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import device_api as api
 from ..operators import device_replay
 from ..session import checkpoint_dir
-from ..sources.runs import run_folder
+from ..sources.runs import run_folder, write_table
 from ..sources.snapshots import write_snapshot
 from ..sources.tables import Tables
 
@@ -45,9 +45,14 @@ def missing_fields(spark: SparkSession, root: str) -> DataFrame:
     return api.missing_fields(Tables(spark, root).api_requests)
 
 
-def create_devices(spark: SparkSession, root: str) -> DataFrame:
-    """Create verdicts with the new devices' type id, location and notes."""
-    t = Tables(spark, root)
+def create_devices(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Create verdicts with the new devices' type id, location and notes.
+
+    Writes ``devices`` with the new ones below ``out`` (a new folder; by default one for this run).
+    """
+    t, out = Tables(spark, root), out or run_folder(spark, "create-devices")
+    created = device_replay.judge_requests(_gated(t).filter("action = 'create'"), t.devices)
+    write_snapshot(spark, {"devices": device_replay.registry_afterwards(created, t.devices, t.device_types)}, out)
     c = api.create_devices(_gated(t), t.devices, t.device_types)
     return c.select("req_id", "device_id", "accepted", "reason", "device_type_id", "location_id", "user_notes")
 
@@ -58,10 +63,17 @@ def patch_devices(spark: SparkSession, root: str) -> DataFrame:
     return api.patch_devices(_gated(t), t.devices)
 
 
-def delete_devices(spark: SparkSession, root: str) -> DataFrame:
-    """Delete verdicts per request."""
-    t = Tables(spark, root)
-    return api.delete_devices(_gated(t), t.devices).select("req_id", "device_pk", "outcome")
+def delete_devices(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Delete verdicts per request.
+
+    Writes ``devices``, ``device_capabilities``, ``device_commands`` and ``system_events`` without deleted devices as one
+    version below ``out`` (a new folder; by default one for this run).
+    """
+    t, out = Tables(spark, root), out or run_folder(spark, "delete-devices")
+    verdicts = write_table(api.delete_devices(_gated(t), t.devices), out, "verdicts")
+    write_snapshot(spark, api.cascade_device_delete(verdicts.filter("outcome = 'deleted'"), t.devices, t.device_capabilities,
+                                                    t.device_commands, t.system_events), out)
+    return verdicts.select("req_id", "device_pk", "outcome")
 
 
 def delete_dimension(spark: SparkSession, root: str, location_ids: list[int] | None = None,

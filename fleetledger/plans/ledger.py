@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from ..operators import ledger
 from ..sources.requests import decode_requests as decode
+from ..sources.requests import undecodable
 from ..sources.runs import run_folder, write_table
+from ..sources.snapshots import write_snapshot
 from ..sources.tables import Tables
 
 
@@ -109,9 +111,14 @@ def ensure_wallets(spark: SparkSession, root: str) -> DataFrame:
     return ledger.ensure_wallets(t.api_requests, t.users, t.wallets)
 
 
-def decode_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Every logged request with its route and decoded body fields."""
-    return decode(Tables(spark, root).api_requests)
+def decode_requests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every logged request with its route and decoded body fields.
+
+    Writes requests with unreadable bodies to ``undecodable_requests`` below ``out`` (a new folder; by default one for this run).
+    """
+    t, out = Tables(spark, root), out or run_folder(spark, "decode-requests")
+    write_snapshot(spark, {"undecodable_requests": undecodable(t.api_requests)}, out)
+    return decode(t.api_requests)
 
 
 # Reference SQL (DuckDB dialect) for the balance audit; the tests compare the query with it.

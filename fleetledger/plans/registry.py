@@ -7,9 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.ranking import global_rank
 from ..functions.times import ntz
-from ..operators import quality, registry, sessions, settings
+from ..operators import quality, registry, sessions, settings, telemetry
 from ..sources.runs import run_folder, write_table
+from ..sources.snapshots import write_snapshot
 from ..sources.tables import Tables
 
 REGISTRY_COLUMNS = ("device_id", "device_name", "device_type_code", "location_id", "ip_address", "mac_address",
@@ -22,9 +24,28 @@ def registry_after_discoveries(t: Tables) -> DataFrame:
     return registry.register_discoveries(t.devices, disc, cfg["default_location_id"], cfg["auto_assign_location"])
 
 
-def register_discoveries(spark: SparkSession, root: str) -> DataFrame:
-    """The registry after every accepted device announcement."""
-    return registry_after_discoveries(Tables(spark, root)).select(*REGISTRY_COLUMNS)
+def _new_ids(after: DataFrame, devices: DataFrame) -> DataFrame:
+    """Ids of devices that are new, above the largest stored one in order of first announcement."""
+    largest = devices.agg(F.coalesce(F.max("id"), F.lit(0)).alias("largest"))
+    new = after.filter("is_new").select("device_id", "created_at", "updated_at")
+    ranked = global_rank(new, [F.col("created_at"), F.col("device_id")], rank_col="number")
+    return ranked.join(F.broadcast(largest)).select("device_id", (F.col("largest") + F.col("number")).alias("new_id"), "updated_at")
+
+
+def register_discoveries(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The registry after every accepted device announcement.
+
+    Writes as one version below ``out`` (a new folder; by default one for this run): ``devices``, the discovery
+    ``system_events``, and the ``rejected_announcements``.
+    """
+    t, out = Tables(spark, root), out or run_folder(spark, "register-discoveries")
+    after = write_table(registry_after_discoveries(t), out, "registry")
+    found = registry.discoveries(t.device_messages)
+    devices = after.join(_new_ids(after, t.devices).drop("updated_at"), "device_id", "left").withColumn("id", F.coalesce("new_id", "id"))
+    write_snapshot(spark, {
+        "devices": devices.select(t.devices.columns), "system_events": registry.discovery_events(found),
+        "rejected_announcements": found.filter("not accepted")}, out)
+    return after.select(*REGISTRY_COLUMNS)
 
 
 def discovery_events(spark: SparkSession, root: str) -> DataFrame:
@@ -134,18 +155,10 @@ def stamp_changes(spark: SparkSession, root: str) -> DataFrame:
     maximum in order of first announcement. Columns: table_name, id, device_key, is_new,
     updated_at.
     """
-    from ..functions.ranking import global_rank
-    from ..operators import telemetry
-
     t = Tables(spark, root)
     reg = registry_after_discoveries(t)
-    stored_max = t.devices.agg(F.coalesce(F.max("id"), F.lit(0)).alias("__max"))
-    new = reg.filter(F.col("is_new"))
-    ranked = global_rank(new.select("device_id", "created_at", "updated_at"), [F.col("created_at"), F.col("device_id")],
-                         rank_col="__n")
-    # One-row frame (the stored maximum id) joined to each new device.
-    new_ids = ranked.join(F.broadcast(stored_max), how="inner").select(
-        F.lit("devices").alias("table_name"), (F.col("__max") + F.col("__n")).alias("id"),
+    new_ids = _new_ids(reg, t.devices).select(
+        F.lit("devices").alias("table_name"), F.col("new_id").alias("id"),
         F.col("device_id").alias("device_key"), F.lit(True).alias("is_new"), "updated_at")
     accepted = telemetry.accepted_readings(telemetry.reading_verdicts(t.device_messages, t.devices,
                                                                       t.device_capabilities))

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import incidents, telemetry
+from ..sources.runs import run_folder
+from ..sources.snapshots import write_snapshot
 from ..sources.tables import Tables
 
 
@@ -76,18 +78,22 @@ FROM s
 """
 
 
-def rollup_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly summary of each capability's accepted readings, kept after old history is deleted."""
-    t = Tables(spark, root)
+def rollup_readings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Hourly summary of each capability's accepted readings, kept after old history is deleted.
+
+    Writes it as the table ``hourly_readings`` below ``out`` (a new folder; by default one for this run).
+    """
+    t, out = Tables(spark, root), out or run_folder(spark, "rollup-readings")
     accepted = telemetry.accepted_readings(telemetry.reading_verdicts(t.device_messages, t.devices, t.device_capabilities))
     decoded = telemetry.decode_readings(accepted, t.device_capabilities, t.capability_types)
     number = F.coalesce(F.col("as_bool").cast("double"), F.col("as_long").cast("double"), F.col("as_double"))
     finite = F.when(~F.isnan(number) & (F.abs(number) != float("inf")), number)
-    return (decoded.withColumn("number", finite)
-            .groupBy("device_capability_id", F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("hour"))
-            .agg(F.count("*").alias("readings"), F.count("number").alias("numbers"), F.min("number").alias("min_value"),
-                 F.max("number").alias("max_value"), F.avg("number").alias("avg_value"),
-                 F.max(F.when(F.col("number").isNotNull(), F.struct("ts", "msg_id", "number")))["number"].alias("last_value")))
+    hourly = (decoded.withColumn("number", finite)
+              .groupBy("device_capability_id", F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("hour"))
+              .agg(F.count("*").alias("readings"), F.count("number").alias("numbers"), F.min("number").alias("min_value"),
+                   F.max("number").alias("max_value"), F.avg("number").alias("avg_value"),
+                   F.max(F.when(F.col("number").isNotNull(), F.struct("ts", "msg_id", "number")))["number"].alias("last_value")))
+    return write_snapshot(spark, {"hourly_readings": hourly}, out)["hourly_readings"]
 
 
 def _decoded_readings(t: Tables) -> DataFrame:

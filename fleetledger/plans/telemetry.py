@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import catalog, retention, settings, telemetry
+from ..sources.runs import run_folder, write_table
+from ..sources.snapshots import write_snapshot
 from ..sources.tables import Tables
 
 
@@ -53,9 +55,20 @@ def pending_commands(spark: SparkSession, root: str) -> DataFrame:
     return catalog.pending_commands(Tables(spark, root).device_commands)
 
 
-def ingest_readings(spark: SparkSession, root: str) -> DataFrame:
-    """One verdict per reading of the broker feed."""
-    v = _verdicts(Tables(spark, root))
+def ingest_readings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One verdict per reading of the broker feed.
+
+    Writes as one version below ``out`` (a new folder; by default one for this run): the readings' ``capability_history``,
+    ``device_capabilities`` with their current values, ``devices`` with last_seen and is_online, and ``rejected_readings``.
+    """
+    t, out = Tables(spark, root), out or run_folder(spark, "ingest-readings")
+    v = write_table(_verdicts(t), out, "verdicts")
+    accepted = telemetry.accepted_readings(v)
+    write_snapshot(spark, {
+        "capability_history": telemetry.history_rows(accepted),
+        "device_capabilities": telemetry.apply_current_values(t.device_capabilities, accepted).drop("updated"),
+        "devices": telemetry.apply_liveness(t.devices, accepted).drop("changed"),
+        "rejected_readings": v.filter("not accepted")}, out)
     return v.select("msg_id", "ts", "device_capability_id", "accepted", "reason", "value", "quality")
 
 
@@ -129,10 +142,18 @@ def expire_commands(spark: SparkSession, root: str, as_of: dt.datetime = retenti
     return cm.select("id", "device_id", "status", "created_at")
 
 
-def retention_cleanup(spark: SparkSession, root: str, as_of: dt.datetime = retention.DEFAULT_AS_OF) -> DataFrame:
-    """Rows before, removed and kept per table for one cleanup run."""
-    t = Tables(spark, root)
+def retention_cleanup(spark: SparkSession, root: str, as_of: dt.datetime = retention.DEFAULT_AS_OF,
+                      out: str | None = None) -> DataFrame:
+    """Rows before, removed and kept per table for one cleanup run.
+
+    Writes what is kept of ``capability_history``, ``system_events`` and ``device_commands`` as one version below ``out``.
+    """
+    t, out = Tables(spark, root), out or run_folder(spark, "retention-cleanup")
     days = settings.settings_values(t.system_settings)["history_retention_days"]
+    write_snapshot(spark, {
+        "capability_history": telemetry.history_rows(_accepted(t)).filter(retention.history_kept(days, as_of, "timestamp")),
+        "system_events": retention.expire_events(t.system_events, as_of),
+        "device_commands": retention.expire_commands(t.device_commands, as_of)}, out)
     hist = _accepted(t).select("msg_id", "ts")
     return (retention.retention_report("capability_history", hist, retention.history_removed(days, as_of))
             .unionByName(retention.retention_report("system_events", t.system_events.select("timestamp", "severity"),
