@@ -1,17 +1,20 @@
 """Refresh-token rotation, logout and revocation.
 
 A refresh token exists once the request that minted it succeeded: a login, a
-registration or an earlier refresh. Refreshes therefore form chains, and a refresh is
-valid only if the refresh that minted its token was. The chains are resolved one
-generation at a time: each round takes the tokens known so far, finds each token's first
-live presenter (refresh or logout) and adds the tokens minted by accepted refreshes.
-Rounds stop when a round adds no token; each round's token table is checkpointed, so
-lineage stays short. The work per round is joins keyed by token and user.
+registration or an earlier refresh. Refreshes therefore form chains, called sessions
+here, that begin with a login or a registration. Three facts keep the work small:
+
+* Expiry and revocation only ever come later, so a token can be used by its first
+  presenter alone. Every token has at most one successor.
+* All tokens of a session belong to the user who opened it. Where a session begins is
+  found by pointer doubling: the number of rounds is the logarithm of the longest chain.
+* A password change ends a whole session. Its tokens are those minted before the first
+  change after its beginning, so one lookup per session judges every link.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from . import accounts as acc
@@ -20,18 +23,18 @@ REFRESH_PATH = f"{acc.AUTH}/refresh-token"
 LOGOUT_PATH = f"{acc.AUTH}/logout"
 
 
-def _before(a_ts, a_req, b_ts, b_req):
-    return (a_ts < b_ts) | ((a_ts == b_ts) & (a_req < b_req))
+def _moment(ts: str, req_id: str) -> Column:
+    """Place of a request in the log; such structs compare by time, then by request."""
+    return F.struct(F.col(ts).alias("ts"), F.col(req_id).alias("req_id"))
 
 
-def root_tokens(api_requests: DataFrame, users: DataFrame, logins: DataFrame, registrations: DataFrame) -> DataFrame:
-    """Refresh tokens minted by accepted logins and registrations: token, user_id, issue time, expiry."""
+def root_tokens(api_requests: DataFrame, logins: DataFrame, registrations: DataFrame) -> DataFrame:
+    """Refresh tokens minted by accepted logins and registrations: token, user_id, issued, expires_at."""
     login_rows = acc.auth_rows(api_requests, "POST", f"{acc.AUTH}/login").select("req_id", "ts", "minted")
     ok = logins.filter(F.col("accepted")).select(F.col("req_id").alias("__rid"), F.col("user_id").alias("uid"))
     from_logins = acc.minted_tokens(login_rows.join(ok, login_rows.req_id == ok.__rid))
     from_regs = acc.minted_tokens(registrations.filter(F.col("accepted")).withColumn("uid", F.col("user_id")))
-    cols = ["token", F.col("uid").alias("user_id"), F.col("ts").alias("issue_ts"),
-            F.col("req_id").alias("issue_req"), "expires_at"]
+    cols = ["token", F.col("uid").alias("user_id"), _moment("ts", "req_id").alias("issued"), "expires_at"]
     return (from_logins.filter(F.col("kind") == "REFRESH").select(*cols)
             .unionByName(from_regs.filter(F.col("kind") == "REFRESH").select(*cols)))
 
@@ -53,68 +56,68 @@ def password_changes(resets: DataFrame, changes: DataFrame) -> DataFrame:
             .unionByName(changes.filter(F.col("accepted")).select("user_id", "ts", "req_id")))
 
 
-def _judge(tokens: DataFrame, pres: DataFrame, changes: DataFrame) -> DataFrame:
-    """Presenters of known tokens with live flag and whether they consume the token."""
-    first_change = (tokens.join(changes.withColumnRenamed("user_id", "__cu"), F.col("user_id") == F.col("__cu"))
-                    .filter(~_before(F.col("ts"), F.col("req_id"), F.col("issue_ts"), F.col("issue_req")))
-                    .groupBy("token").agg(F.min(F.struct("ts", "req_id")).alias("__rev")))
-    t = tokens.join(first_change, "token", "left")
-    p = pres.join(t.withColumnRenamed("token", "__tok"), F.col("token") == F.col("__tok"))
-    after_issue = _before(F.col("issue_ts"), F.col("issue_req"), F.col("ts"), F.col("req_id"))
-    revoked = F.col("__rev").isNotNull() & ~_before(F.col("ts"), F.col("req_id"), F.col("__rev.ts"),
-                                                    F.col("__rev.req_id"))
-    live = after_issue & ~revoked & (F.col("expires_at") >= F.col("ts"))
-    p = p.withColumn("__live", live).withColumn("__revoked", after_issue & revoked)
-    key = F.when(F.col("__live"), F.col("token")).otherwise(F.concat(F.lit("#"), F.col("req_id").cast("string")))
-    w = Window.partitionBy(F.col("__live"), key).orderBy("ts", "req_id")
-    return p.withColumn("consumes", F.col("__live") & (F.row_number().over(w) == 1))
-
-
-def resolve_refresh_chains(api_requests: DataFrame, users: DataFrame, logins: DataFrame,
-                           registrations: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """All refresh tokens that came to exist, and the judged presenters of them."""
-    pres = presenters(api_requests).checkpoint(eager=True)
-    changes = changes.checkpoint(eager=True)
-    known = root_tokens(api_requests, users, logins, registrations).checkpoint(eager=True)
-    count = known.count()
-    while True:
-        judged = _judge(known, pres, changes)
-        minted = (judged.filter(F.col("consumes") & (F.col("action") == "refresh") & F.col("new_token").isNotNull())
-                  .select(F.col("new_token").alias("token"), "user_id", F.col("ts").alias("issue_ts"),
-                          F.col("req_id").alias("issue_req"),
-                          (F.col("ts") + F.make_dt_interval(days=F.lit(7))).alias("expires_at")))
-        grown = known.unionByName(minted.join(known.select("token"), "token", "left_anti")).checkpoint(eager=True)
-        new_count = grown.count()
-        known = grown
-        if new_count == count:
-            break
-        count = new_count
-    return known, _judge(known, pres, changes).checkpoint(eager=True)
-
-
-def rotate_sessions(pres: DataFrame, judged: DataFrame) -> DataFrame:
+def session_roots(links: DataFrame) -> DataFrame:
+    """First token of the session of each token, from rows (token, up).
+
+    ``up`` is the token that was traded for this one: the token itself if it opens a session, NULL if it was
+    minted in exchange for nothing. Tokens that lead to no beginning are left out.
+
+    Each round replaces ``up`` by the ``up`` of that token. Only rows that haven't arrived yet look further, and
+    no two of them look at the same token, so a long session is no hot key.
+    """
+    links = links.select("token", "up", (F.col("up") == F.col("token")).alias("arrived")).filter("up is not null").checkpoint()
+    while links.filter("not arrived").count():
+        above = links.select(F.col("token").alias("up"), F.col("up").alias("further"), F.col("arrived").alias("there"))
+        moved = links.filter("not arrived").join(above, "up").select("token", F.col("further").alias("up"), F.col("there").alias("arrived"))
+        links = links.filter("arrived").union(moved).checkpoint()
+    return links.select("token", F.col("up").alias("root"))
+
+
+def first_changes(roots: DataFrame, changes: DataFrame) -> DataFrame:
+    """For each token that opens a session, the first password change of its user afterwards."""
+    opened = roots.select("user_id", F.col("issued").alias("at"), F.col("token").alias("root"), F.lit(None).cast("struct<ts:timestamp_ntz,req_id:bigint>").alias("change"))
+    changed = changes.select("user_id", _moment("ts", "req_id").alias("at"), F.lit(None).cast("string").alias("root"), _moment("ts", "req_id").alias("change"))
+    latest_first = Window.partitionBy("user_id").orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (opened.union(changed).withColumn("revoked", F.last("change", ignorenulls=True).over(latest_first))
+            .filter("root is not null").select("root", "user_id", "revoked"))
+
+
+def resolve_sessions(pres: DataFrame, roots: DataFrame, changes: DataFrame) -> DataFrame:
+    """All refresh tokens that came to exist: token, user_id, issued, expires_at, used, revoked.
+
+    ``issued``, ``used`` (by a refresh or logout) and ``revoked`` (by a password change) are places in the log;
+    at most one of the last two is set.
+    """
+    traded = pres.filter((F.col("action") == "refresh") & F.col("new_token").isNotNull()).select(
+        F.col("new_token").alias("token"), _moment("ts", "req_id").alias("issued"),
+        (F.col("ts") + F.make_dt_interval(days=F.lit(7))).alias("expires_at"))
+    minted = roots.select("token", "issued", "expires_at", F.lit(True).alias("opens")).union(traded.withColumn("opens", F.lit(False)))
+    shown = pres.select("token", _moment("ts", "req_id").alias("shown"))
+    first_use = (shown.join(minted.select("token", "issued"), "token").filter("shown > issued")
+                 .groupBy("token").agg(F.min("shown").alias("used")))
+    minted = (minted.join(first_use, "token", "left")
+              .withColumn("used", F.when(F.col("used.ts") <= F.col("expires_at"), F.col("used"))).checkpoint())
+    parents = minted.filter("used is not null").select(F.col("used.req_id").alias("by"), F.col("token").alias("parent"))
+    links = minted.join(parents, (F.col("issued.req_id") == F.col("by")) & ~F.col("opens"), "left").select(
+        "token", F.when(F.col("opens"), F.col("token")).otherwise(F.col("parent")).alias("up"))
+    ended = F.coalesce(F.col("revoked") < F.col("issued"), F.lit(False))
+    in_time = F.col("revoked").isNull() | (F.col("used") < F.col("revoked"))
+    return (minted.join(session_roots(links), "token").join(first_changes(roots, changes), "root").filter(~ended)
+            .withColumn("used", F.when(in_time, F.col("used")))
+            .select("token", "user_id", "issued", "expires_at", "used", F.when(F.col("used").isNull(), F.col("revoked")).alias("revoked"))
+            .checkpoint())
+
+
+def rotate_sessions(pres: DataFrame, tokens: DataFrame) -> DataFrame:
     """Verdicts of refresh and logout requests: req_id, user_id, accepted, reason."""
-    j = judged.select(F.col("req_id").alias("__rid"), "user_id", "consumes", "__live", "__revoked",
-                      F.col("expires_at").alias("__exp"))
-    consumed = judged.filter("consumes").groupBy(F.col("token").alias("__ct")).agg(
-        F.min(F.struct("ts", "req_id")).alias("__c"))
-    out = pres.join(j, pres.req_id == j.__rid, "left").join(consumed, pres.token == consumed.__ct, "left")
-    used_before = F.coalesce(_before(F.col("__c.ts"), F.col("__c.req_id"), F.col("ts"), pres.req_id), F.lit(False))
-    expired = (F.col("__rid").isNotNull() & ~F.col("__revoked") & ~used_before & (F.col("__exp") < F.col("ts")))
-    reason = (F.when(F.col("action") == "logout", F.lit(None).cast("string"))
-              .when(F.coalesce(F.col("consumes"), F.lit(False)), F.lit(None).cast("string"))
-              .when(expired, F.lit("expired"))
+    at = _moment("ts", "req_id")
+    gone = F.coalesce(F.least("used", "revoked") <= at, F.lit(False))
+    reason = (F.when((F.col("action") == "logout") | (F.col("used.req_id") == F.col("req_id")), F.lit(None).cast("string"))
+              .when(~gone & (F.col("expires_at") < F.col("ts")), F.lit("expired"))
               .otherwise(F.lit("invalid_token")))
-    return out.select("req_id", "user_id", reason.isNull().alias("accepted"), reason.alias("reason"))
-
-
-def revoke_sessions(tokens: DataFrame, judged: DataFrame, changes: DataFrame) -> DataFrame:
-    """Tokens revoked by a password change of their user before they were consumed."""
-    consumed = judged.filter("consumes").groupBy(F.col("token").alias("__ct")).agg(
-        F.min(F.struct("ts", "req_id")).alias("__c"))
-    c = tokens.join(changes.withColumnRenamed("user_id", "__cu"), F.col("user_id") == F.col("__cu"))
-    c = c.filter(~_before(F.col("ts"), F.col("req_id"), F.col("issue_ts"), F.col("issue_req")))
-    c = c.join(consumed, c.token == consumed.__ct, "left").filter(
-        F.col("__c").isNull() | _before(F.col("ts"), F.col("req_id"), F.col("__c.ts"), F.col("__c.req_id")))
-    return c.groupBy("token", "user_id").agg(F.min(F.struct("ts", "req_id")).alias("__r")).select(
-        "token", "user_id", F.col("__r.ts").alias("revoked_at"))
+    return pres.join(tokens, "token", "left").select("req_id", "user_id", reason.isNull().alias("accepted"), reason.alias("reason"))
+
+
+def revoke_sessions(tokens: DataFrame) -> DataFrame:
+    """Tokens revoked by a password change of their user before they were used."""
+    return tokens.filter("revoked is not null").select("token", "user_id", F.col("revoked.ts").alias("revoked_at"))

@@ -123,12 +123,14 @@ FROM users
 """
 
 
-def _refresh_chains(t: Tables, otps: DataFrame | None = None, regs: DataFrame | None = None, resets: DataFrame | None = None):
+def _refresh_tokens(t: Tables, otps: DataFrame | None = None, regs: DataFrame | None = None,
+                    resets: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The requests that present refresh tokens, and all refresh tokens that came to exist."""
     logins = acc.apply_logins(acc.login_rows(t.api_requests, t.users), otps or _otp_verdicts(t))
-    regs = regs or acc.register_users(t.api_requests, t.users)
-    changes = sessions_tokens.password_changes(resets or acc.redeem_resets(t.api_requests, t.users),
-                                               acc.change_passwords(t.api_requests, t.users)).checkpoint()
-    return *sessions_tokens.resolve_refresh_chains(t.api_requests, t.users, logins, regs, changes), changes
+    roots = sessions_tokens.root_tokens(t.api_requests, logins, regs or acc.register_users(t.api_requests, t.users)).checkpoint()
+    changes = sessions_tokens.password_changes(resets or acc.redeem_resets(t.api_requests, t.users), acc.change_passwords(t.api_requests, t.users))
+    presented = sessions_tokens.presenters(t.api_requests).checkpoint()
+    return presented, sessions_tokens.resolve_sessions(presented, roots, changes)
 
 
 def token_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -141,18 +143,16 @@ def token_audit(spark: SparkSession, root: str) -> DataFrame:
     checkpoint_dir(spark)
     otps, resets = _otp_verdicts(t).checkpoint(), acc.redeem_resets(t.api_requests, t.users).checkpoint()
     regs = acc.register_users(t.api_requests, t.users).checkpoint()
-    tokens, judged, changes = _refresh_chains(t, otps, regs, resets)
+    _, tokens = _refresh_tokens(t, otps, regs, resets)
     asked = lambda path, kind: acc.issued_by_known_email(t.api_requests, t.users, f"{acc.AUTH}/{path}", kind).select(
         "issue_req", F.lit(kind).alias("kind"))
     joined = regs.filter("accepted").select(F.col("req_id").alias("issue_req"), F.lit("EMAIL_VERIFICATION").alias("kind"))
     issued = (asked("generate-otp", "OTP").union(asked("forgot-password", "PASSWORD_RESET")).union(joined)
-              .union(tokens.select("issue_req", F.lit("REFRESH"))))
+              .union(tokens.select("issued.req_id", F.lit("REFRESH"))))
     used = lambda verdicts, kind: verdicts.filter("accepted").select("issue_req", F.lit(kind).alias("kind"), F.lit("used").alias("end"), F.col("ts").alias("at"))
-    consumed = judged.withColumn("accepted", F.col("consumes"))
-    revoked = sessions_tokens.revoke_sessions(tokens, judged, changes).join(tokens.select("token", "issue_req"), "token").select(
-        "issue_req", F.lit("REFRESH"), F.lit("revoked"), "revoked_at")
+    refresh_end = lambda end: tokens.filter(F.col(end).isNotNull()).select("issued.req_id", F.lit("REFRESH"), F.lit(end), f"{end}.ts")
     ends = (used(otps, "OTP").union(used(resets, "PASSWORD_RESET")).union(used(acc.verify_emails(t.api_requests, regs), "EMAIL_VERIFICATION"))
-            .union(used(consumed, "REFRESH")).union(revoked))
+            .union(refresh_end("used")).union(refresh_end("revoked")))
     end_of_log = t.api_requests.agg(F.max("ts").alias("end_of_log"))
     return acc.token_states(acc.issue_tokens(t.api_requests), issued, ends, end_of_log)
 
@@ -160,14 +160,15 @@ def token_audit(spark: SparkSession, root: str) -> DataFrame:
 def rotate_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Refresh and logout verdicts over resolved refresh-token chains."""
     t = Tables(spark, root)
-    _, judged, _ = _refresh_chains(t)
-    return sessions_tokens.rotate_sessions(sessions_tokens.presenters(t.api_requests), judged)
+    checkpoint_dir(spark)
+    return sessions_tokens.rotate_sessions(*_refresh_tokens(t))
 
 
 def revoke_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Refresh tokens killed by a password change or reset of their user."""
     t = Tables(spark, root)
-    return sessions_tokens.revoke_sessions(*_refresh_chains(t))
+    checkpoint_dir(spark)
+    return sessions_tokens.revoke_sessions(_refresh_tokens(t)[1])
 
 
 def replay_accounts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
