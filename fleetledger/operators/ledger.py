@@ -159,7 +159,7 @@ FOLD_SCHEMA = ("req_id long, ts_us long, op string, owner string, wallet_id stri
                "reason string, amount_c long, balance_after_c long, new_expiry_us long")
 
 
-def _fold_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def fold_requests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Apply one sorted partition of wallet requests in order, carrying state across batches."""
     current = None
     balance = 0
@@ -219,6 +219,22 @@ def _fold_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             "new_expiry_us": pd.array(expiries, dtype="Int64")})
 
 
+def fold_input(judged: DataFrame, *more: str) -> DataFrame:
+    """The columns that ``fold_requests`` reads, with money in cents and times in microseconds."""
+    return judged.select(
+        "req_id", "wallet_id", "op", "owner", "user_known", "reason",
+        to_cents("amount").alias("amount_c"), to_cents("start_balance").alias("start_c"),
+        micros(F.col("ts")).alias("ts_us"), micros(F.col("subscription_expires_at")).alias("expiry_us"), *more)
+
+
+def fold_output(folded: DataFrame, *more: str) -> DataFrame:
+    """Verdicts as the fold returns them, with amounts and times as the tables store them."""
+    return folded.select(
+        "req_id", from_micros(F.col("ts_us")).alias("ts"), "op", "owner", "wallet_id", "accepted", "reason",
+        from_cents("amount_c").alias("amount"), from_cents("balance_after_c").alias("balance_after"),
+        from_micros(F.col("new_expiry_us")).alias("new_expiry"), *more)
+
+
 def replay(spent: DataFrame) -> DataFrame:
     """Verdicts of all wallet requests, folded per wallet in (ts, req_id) order.
 
@@ -227,18 +243,10 @@ def replay(spent: DataFrame) -> DataFrame:
     wallet are spread by request id), so the upstream plan runs a single time.
     """
     n = int(spent.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    prepared = spent.select(
-        "req_id", "wallet_id", "op", "owner", "user_known", "reason",
-        to_cents("amount").alias("amount_c"), to_cents("start_balance").alias("start_c"),
-        micros(F.col("ts")).alias("ts_us"), micros(F.col("subscription_expires_at")).alias("expiry_us"))
     spread = F.coalesce(F.col("wallet_id"), F.concat(F.lit("#"), F.col("req_id").cast("string")))
-    ordered = (prepared.repartition(n, spread)
+    ordered = (fold_input(spent).repartition(n, spread)
                .sortWithinPartitions(F.col("wallet_id").asc_nulls_first(), "ts_us", "req_id"))
-    folded = ordered.mapInPandas(_fold_batches, FOLD_SCHEMA)
-    return folded.select(
-        "req_id", from_micros(F.col("ts_us")).alias("ts"), "op", "owner", "wallet_id", "accepted", "reason",
-        from_cents("amount_c").alias("amount"), from_cents("balance_after_c").alias("balance_after"),
-        from_micros(F.col("new_expiry_us")).alias("new_expiry"))
+    return fold_output(ordered.mapInPandas(fold_requests, FOLD_SCHEMA))
 
 
 def subscription_periods(verdicts: DataFrame) -> DataFrame:

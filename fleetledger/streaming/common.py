@@ -1,9 +1,14 @@
-"""Helpers shared by the streaming jobs: run folders, feed sources and batch snapshots."""
+"""Helpers shared by the streaming jobs: run folders, feed sources, keyed state and written changes.
+
+What a job must remember is in Spark's state store. A batch writes only what it changed; readers take the
+newest row of each key.
+"""
 
 from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +18,14 @@ from ..session import checkpoint_dir
 from ..sources.schemas import schema_of
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """State of the streams started from now on may outgrow the memory of the executors."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a streaming job, under the shared checkpoint folder."""
     return os.path.join(checkpoint_dir(spark), f"{job}-{uuid.uuid4().hex}")
@@ -27,15 +40,6 @@ def feed(spark: SparkSession, root: str, name: str, files_per_batch: int | None
     return reader.parquet(f"{root}/{name}.parque[t]")
 
 
-def snapshot_path(base: str, batch_id: int) -> str:
-    return f"{base}/batch={batch_id}"
-
-
-def read_snapshot(spark: SparkSession, base: str, batch_id: int) -> DataFrame | None:
-    """The snapshot a batch wrote; None before the first batch. A lost snapshot is an error."""
-    return None if batch_id < 0 else spark.read.parquet(snapshot_path(base, batch_id))
-
-
 def read_written(spark: SparkSession, path: str) -> DataFrame | None:
     """What a stream has written to ``path``, or None if it had no batch yet."""
     try:
@@ -46,19 +50,15 @@ def read_written(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def latest_snapshot(spark: SparkSession, base: str) -> DataFrame | None:
-    """The snapshot of the highest batch id written under ``base``."""
-    all_batches = read_written(spark, base)
-    if all_batches is None:
-        return None
-    top = all_batches.agg(F.max("batch").alias("b")).first()
-    if top is None or top["b"] is None:
-        return None
-    return all_batches.filter(F.col("batch") == top["b"]).drop("batch")
+def write_changes(path: str) -> Callable[[DataFrame, int], None]:
+    """Sink that writes the rows of each batch to a folder of its own; a repeated batch replaces them."""
+    return lambda batch, batch_id: batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
-def merge_by_key(previous: DataFrame | None, updates: DataFrame, keys: list[str]) -> DataFrame:
-    """Previous snapshot with the updated keys replaced."""
-    if previous is None:
-        return updates
-    return previous.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
+def newest_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame | None:
+    """Of all changes written to ``path``, the last one of each key; None if there was no batch yet."""
+    changes = read_written(spark, path)
+    if changes is None:
+        return None
+    columns = [c for c in changes.columns if c != "batch"]
+    return changes.groupBy(*[F.col(k).alias(f"__by_{k}") for k in keys]).agg(F.max_by(F.struct(*columns), "batch").alias("row")).select("row.*")

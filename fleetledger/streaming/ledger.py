@@ -1,74 +1,109 @@
 """Continuous wallet ledger: verdicts as requests arrive, state carried between batches.
 
 The request log is read as a stream; repeated request ids are dropped by a stateful
-``distinct``. Each micro-batch is replayed by the batch operators against the state left
-by the previous batch: wallet balances, subscription expiries and every reference spent
-so far (references stay unique forever, so this is a table, not a watermark). The batch
-writes its verdicts, its new transactions and the new state under folders named by its
-batch id; a replayed batch overwrites them with the same content.
+``distinct``. Two keyed states follow. The first knows every reference ever spent (they stay
+unique forever, so nothing expires); stored transactions fill it before the first batch. The
+second holds the balance and subscription expiry of every wallet that had a request, and
+applies new requests with the fold of the batch job.
+
+A batch touches only the references and wallets that occur in it, and writes its verdicts and
+transactions to folders of its own; a repeated batch replaces them with the same content. All
+requests of one wallet in one batch are in memory together: ``files_per_batch`` bounds them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from ..operators import ledger
 from ..sources.tables import Tables
-from .common import feed, new_run_dir, read_snapshot, snapshot_path, read_written
+from .common import feed, keep_state_on_disk, new_run_dir, read_written, write_changes
 
 VERDICT_COLUMNS = ("req_id", "wallet_id", "accepted", "reason", "amount", "balance_after")
+JUDGED = ("req_id long, wallet_id string, op string, owner string, user_known boolean, reason string, amount_c long, "
+          "start_c long, ts_us long, expiry_us long, reference string")
+SPREAD = 1024  # groups for the requests that spend no reference
+
+
+def _whole(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    """All rows of one key in order, with numbers that may be missing kept as whole numbers."""
+    data = pd.concat(list(rows)).sort_values(["ts_us", "req_id"], ignore_index=True)
+    return data.astype({name: "Int64" for name in ("amount_c", "start_c", "expiry_us")})
+
+
+class SpentReferences(StatefulProcessor):
+    """Lets the first request with a reference pass and refuses the others."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.spent = handle.getValueState("spent", "spent boolean")
+
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        self.spent.update((True,))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        data = _whole(rows)
+        spends, _ = key
+        if spends:
+            data.loc[int(not self.spent.exists()):, "reason"] = "duplicate_reference"
+            self.spent.update((True,))
+        yield data[[column.split()[0] for column in JUDGED.split(", ")]]
 
+    def close(self) -> None:
+        pass
 
-def _with_state(t: Tables, balances: DataFrame | None, expiries: DataFrame | None):
-    wallets, users = t.wallets, t.users
-    if balances is not None:
-        b = balances.select(F.col("wallet_id").alias("__w"), F.col("balance").alias("__b"))
-        wallets = wallets.join(b, wallets.id == b.__w, "left").withColumn(
-            "balance", F.coalesce(F.col("__b"), F.col("balance"))).drop("__w", "__b")
-    if expiries is not None:
-        e = expiries.select(F.col("user_id").alias("__u"), F.col("expiry").alias("__e"))
-        users = users.join(e, users.id == e.__u, "left").withColumn(
-            "subscription_expires_at", F.coalesce(F.col("__e"), F.col("subscription_expires_at"))).drop("__u", "__e")
-    return wallets, users
-
-
-def apply_batch(spark: SparkSession, t: Tables, base: str, batch: DataFrame, batch_id: int) -> None:
-    """Replay one micro-batch of decoded wallet requests against the carried state."""
-    balances = read_snapshot(spark, f"{base}/balances", batch_id - 1)
-    expiries = read_snapshot(spark, f"{base}/expiries", batch_id - 1)
-    spent = read_snapshot(spark, f"{base}/references", batch_id - 1)
-    wallets, users = _with_state(t, balances, expiries)
-    stored_refs = t.transactions.select("reference")
-    if spent is not None:
-        stored_refs = stored_refs.unionByName(spent.select("reference"))
-    pre = ledger.prechecked(batch, users, wallets)
-    verdicts = ledger.replay(ledger.spend_references(pre, stored_refs)).cache()
-    verdicts.write.mode("overwrite").parquet(snapshot_path(f"{base}/verdicts", batch_id))
-    ledger.new_transactions(verdicts, batch).write.mode("overwrite").parquet(
-        snapshot_path(f"{base}/transactions", batch_id))
-    closing = ledger.closing_balances(wallets, verdicts).select(F.col("id").alias("wallet_id"), "balance")
-    closing.write.mode("overwrite").parquet(snapshot_path(f"{base}/balances", batch_id))
-    paid = ledger.subscription_periods(verdicts).select("user_id", F.col("final_expiry").alias("expiry"))
-    carried = expiries if expiries is not None else paid.limit(0)
-    merged = carried.join(paid.select("user_id"), "user_id", "left_anti").unionByName(paid)
-    merged.write.mode("overwrite").parquet(snapshot_path(f"{base}/expiries", batch_id))
-    refs = batch.select(F.col("req_id").alias("__rid"), "reference")
-    new_refs = (verdicts.filter(F.col("accepted") & F.col("op").isin("deposit", "webhook"))
-                .join(refs, verdicts.req_id == refs.__rid).filter(F.col("reference").isNotNull())
-                .select("reference"))
-    all_refs = new_refs if spent is None else spent.select("reference").unionByName(new_refs)
-    all_refs.write.mode("overwrite").parquet(snapshot_path(f"{base}/references", batch_id))
-    verdicts.unpersist()
+
+class WalletBalances(StatefulProcessor):
+    """Applies the requests of one wallet to its balance and its owner's subscription."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.wallet = handle.getValueState("wallet", "balance long, expiry long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        data = _whole(rows)
+        if self.wallet.exists():
+            data["start_c"], data["expiry_us"] = (pd.array([value] * len(data), "Int64") for value in self.wallet.get())
+        verdicts = next(ledger.fold_requests(iter([data.astype({"start_c": float, "expiry_us": float})])))
+        if data["wallet_id"][0] is not None:
+            paid = verdicts["new_expiry_us"].dropna()
+            expiry = paid.iloc[-1] if len(paid) else data["expiry_us"][0]
+            self.wallet.update((int(verdicts["balance_after_c"].iloc[-1]), None if pd.isna(expiry) else int(expiry)))
+        yield verdicts.assign(reference=data["reference"])
+
+    def close(self) -> None:
+        pass
+
+
+def verdicts(t: Tables, api_requests: DataFrame) -> DataFrame:
+    """Verdicts of a stream of requests, with their references."""
+    pre = ledger.prechecked(ledger.wallet_requests(api_requests), t.users, t.wallets).withColumnRenamed("pre_reason", "reason")
+    spends = F.col("op").isin("deposit", "webhook") & F.col("reason").isNull() & F.col("reference").isNotNull()
+    group = F.when(spends, F.col("reference")).otherwise(F.pmod(F.xxhash64("req_id"), F.lit(SPREAD)).cast("string"))
+    requests = ledger.fold_input(pre, "reference", spends.alias("spends"), group.alias("group"))
+    stored = t.transactions.filter("reference is not null").select(F.lit(True).alias("spends"), F.col("reference").alias("group")).distinct()
+    judged = requests.groupBy("spends", "group").transformWithStateInPandas(
+        SpentReferences(), JUDGED, "append", "None", initialState=stored.groupBy("spends", "group"))
+    wallet = F.coalesce("wallet_id", F.concat(F.lit("#"), F.pmod(F.xxhash64("req_id"), F.lit(SPREAD)).cast("string")))
+    return ledger.fold_output(judged.withColumn("wallet", wallet).groupBy("wallet").transformWithStateInPandas(
+        WalletBalances(), f"{ledger.FOLD_SCHEMA}, reference string", "append", "None"), "reference")
 
 
 def run(spark: SparkSession, root: str, base: str, files_per_batch: int | None = None) -> None:
-    t = Tables(spark, root)
-    requests = ledger.wallet_requests(feed(spark, root, "api_requests", files_per_batch))
-    query = (requests.writeStream.foreachBatch(lambda df, bid: apply_batch(spark, t, base, df, bid))
-             .option("checkpointLocation", f"{base}/_checkpoints/ledger")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    """Take in all requests that have arrived since the last run with the same ``base``."""
+    keep_state_on_disk(spark)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        write_changes(f"{base}/verdicts")(batch.drop("reference"), batch_id)
+        write_changes(f"{base}/transactions")(ledger.new_transactions(batch.drop("reference"), batch), batch_id)
+        batch.unpersist()
+
+    (verdicts(Tables(spark, root), feed(spark, root, "api_requests", files_per_batch)).writeStream.foreachBatch(write)
+     .option("checkpointLocation", f"{base}/_checkpoints/ledger").trigger(availableNow=True).start().awaitTermination())
 
 
 def stream_ledger(spark: SparkSession, root: str) -> DataFrame:

@@ -22,12 +22,11 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from ..functions.times import from_micros, micros
 from ..operators.ratelimit import LIMITS, WINDOW_MICROS, limiter_of_route
-from .common import feed, new_run_dir, read_written
+from .common import feed, keep_state_on_disk, new_run_dir, read_written
 
 SPAN_MICROS = 4 * WINDOW_MICROS
 STATE = "hits binary, open_at long, open_hits long, version long"
 OUTPUT = "ip string, limiter string, span long, version long, window_start long, hits long, last_hit long"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 NO_WINDOW = -(1 << 62)
 
 
@@ -81,7 +80,7 @@ class ClientWindows(StatefulProcessor):
 
 def run(spark: SparkSession, root: str, base: str, files_per_batch: int | None = None) -> None:
     """Take in all requests that have arrived since the last run with the same ``base``."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    keep_state_on_disk(spark)
     hits = (feed(spark, root, "api_requests", files_per_batch).withColumn("limiter", limiter_of_route())
             .filter("limiter is not null").select("ip", "limiter", micros(F.col("ts")).alias("at"), "req_id"))
     spans = hits.groupBy("ip", "limiter").transformWithStateInPandas(ClientWindows(), OUTPUT, "append", "None")

@@ -32,40 +32,40 @@ def test_stream_discoveries_equals_batch(spark, sf0001):
     _same(s, b)
 
 
-def test_stream_ledger_over_several_batches_equals_batch(spark, sf0001, scratch):
-    # Split the request log into time-ordered files so the stream sees several batches and
-    # must carry balances, expiries and spent references between them.
-    requests = read_table(spark, sf0001, "api_requests")
-    root = os.path.join(scratch, "split")
-    for name in ("users", "wallets", "transactions"):
-        read_table(spark, sf0001, name).write.parquet(os.path.join(root, f"{name}.parquet"))
-    feed_dir = os.path.join(root, "feed")
-    bounds = requests.select(F.percentile_approx("req_id", [0.33, 0.66]).alias("q")).first()["q"]
-    parts = [requests.filter(F.col("req_id") <= bounds[0]),
-             requests.filter((F.col("req_id") > bounds[0]) & (F.col("req_id") <= bounds[1])),
-             requests.filter(F.col("req_id") > bounds[1])]
-    for i, part in enumerate(parts):
-        part.coalesce(1).write.parquet(os.path.join(feed_dir, f"part{i}"))
-        src = [f for f in os.listdir(os.path.join(feed_dir, f"part{i}")) if f.endswith(".parquet")][0]
-        os.link(os.path.join(feed_dir, f"part{i}", src), os.path.join(root, f"api_requests.part{i}.parquet"))
-    base = os.path.join(scratch, "run")
-    out = _stream_split(spark, root, base)
-    b = ledger_plans.replay_ledger(spark, sf0001)
-    _same(out, b)
+def _parts(df, key, n=3):
+    """The rows in ``n`` parts by ascending key."""
+    bounds = df.select(F.percentile_approx(key, [k / n for k in range(1, n)]).alias("q")).first()["q"]
+    part = sum((F.col(key) > bound).cast("int") for bound in bounds)
+    return [df.filter(part == k) for k in range(n)]
+
 
+def test_stream_ledger_over_several_batches_and_a_restart_equals_batch(spark, sf0001, scratch):
+    # The log arrives in files by time, so balances, expiries and spent references must be carried between batches.
+    for name in ("users", "wallets", "transactions"):
+        read_table(spark, sf0001, name).write.parquet(f"{scratch}/{name}.parquet")
+    parts = _parts(read_table(spark, sf0001, "api_requests"), "req_id", 4)
+    arrive = lambda part: part.coalesce(1).write.mode("append").parquet(f"{scratch}/api_requests.parquet")
+    for part in parts[:3]:
+        arrive(part)
+    base = f"{scratch}/run"
+    ledger.run(spark, scratch, base, files_per_batch=1)
+    assert len([p for p in os.listdir(f"{base}/verdicts") if p.startswith("batch=")]) == 3
+    arrive(parts[3])
+    arrive(parts[0])  # requests that were delivered before
+    ledger.run(spark, scratch, base)
+    found = spark.read.parquet(f"{base}/verdicts")
+    _same(found.select(*ledger.VERDICT_COLUMNS), ledger_plans.replay_ledger(spark, sf0001))
+    booked = spark.read.parquet(f"{base}/transactions")
+    assert booked.count() == booked.select("id").distinct().count() == found.filter("accepted").count() > 0
 
-def _stream_split(spark, root, base):
-    from fleetledger.sources.schemas import schema_of
-    from fleetledger.sources.tables import Tables
-    from fleetledger.operators import ledger as ops
 
-    t = Tables(spark, root)
-    stream = (spark.readStream.schema(schema_of("api_requests")).option("maxFilesPerTrigger", 1)
-              .option("pathGlobFilter", "api_requests.part*.parquet").parquet(root))
-    query = (ops.wallet_requests(stream).writeStream
-             .foreachBatch(lambda df, bid: ledger.apply_batch(spark, t, base, df, bid))
-             .option("checkpointLocation", os.path.join(base, "_checkpoints"))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    assert len([p for p in os.listdir(os.path.join(base, "verdicts")) if p.startswith("batch=")]) == 3
-    return spark.read.parquet(os.path.join(base, "verdicts")).select(*ledger.VERDICT_COLUMNS)
+def test_a_batch_of_readings_writes_only_what_it_changed(spark, sf0001, scratch):
+    for name in ("devices", "device_capabilities"):
+        read_table(spark, sf0001, name).write.parquet(f"{scratch}/{name}.parquet")
+    messages = read_table(spark, sf0001, "device_messages")
+    one = messages.filter("kind = 'reading'").orderBy("msg_id").limit(20)
+    for part in (messages, one):
+        part.coalesce(1).write.mode("append").parquet(f"{scratch}/device_messages.parquet")
+    readings.run(spark, scratch, f"{scratch}/run", files_per_batch=1)
+    sizes = {r.batch: r["count"] for r in spark.read.parquet(f"{scratch}/run/state").groupBy("batch").count().collect()}
+    assert sizes[0] > 0 and sizes.get(1, 0) == 0  # the second file repeats messages of the first
