@@ -1,14 +1,10 @@
 """Online sessions of devices from their message activity, and disconnections.
 
-Sessions are found in two passes so that one very chatty device is not handled by a
-single task:
-
-1. Within each (device, hour) bucket, ``session_window`` groups messages whose gaps are at
-   most the timeout. A device's activity is spread over as many tasks as it has busy hours.
-2. The partial sessions (a handful per device and hour) are merged across bucket edges
-   with a second ``session_window`` whose gap is each partial session's length plus the
-   timeout, so two partial sessions join exactly when the silence between them is at most
-   the timeout.
+Time is cut into stretches as long as the timeout. Messages of one device in one stretch always
+belong to one session, so first, last and number of messages are all that a stretch needs: a plain
+aggregation that combines before the shuffle, however many messages a device sends. Stretches are
+then merged with a ``session_window`` whose gap is each one's length plus the timeout, so two join
+exactly when the silence between them is at most the timeout.
 """
 
 from __future__ import annotations
@@ -21,6 +17,7 @@ from ..sources.tables import one_per_key
 
 DEFAULT_TIMEOUT_SECONDS = 120
 TIMEOUT_KEY = "offline_timeout_seconds"
+STRETCH_SCHEMA = "device_id string, stretch long, __start timestamp_ntz, __end timestamp_ntz, __n long"
 DISCONNECTION_TITLE = "Événement disconnection"
 
 
@@ -29,13 +26,19 @@ def activity(messages: DataFrame) -> DataFrame:
     return one_per_key(messages, "msg_id", "device_id", "ts")
 
 
+def stretches(act: DataFrame, timeout_seconds: int) -> DataFrame:
+    """First, last and number of messages of each device in each stretch of time; also for streams."""
+    stretch = F.floor(micros(F.col("ts")) / F.lit(int(timeout_seconds) * 1_000_000)).alias("stretch")
+    return act.groupBy("device_id", stretch).agg(F.min("ts").alias("__start"), F.max("ts").alias("__end"), F.count(F.lit(1)).alias("__n"))
+
+
 def sessions(act: DataFrame, timeout_seconds: int = DEFAULT_TIMEOUT_SECONDS) -> DataFrame:
     """One row per session: device_id, session_start, session_end, messages, disconnected_at."""
-    gap = f"{int(timeout_seconds)} seconds"
-    bucketed = act.withColumn("__bucket", F.date_trunc("hour", F.col("ts")))
-    partial = (bucketed.groupBy("device_id", "__bucket", F.session_window(F.col("ts").cast("timestamp"), gap)
-                                .alias("__w"))
-               .agg(F.min("ts").alias("__start"), F.max("ts").alias("__end"), F.count(F.lit(1)).alias("__n")))
+    return merge_stretches(stretches(act, timeout_seconds), timeout_seconds)
+
+
+def merge_stretches(partial: DataFrame, timeout_seconds: int) -> DataFrame:
+    """Sessions from the stretches of time that they cover."""
     span = F.concat(((F.unix_micros(F.col("__end").cast("timestamp"))
                       - F.unix_micros(F.col("__start").cast("timestamp"))) / 1_000_000
                      + F.lit(int(timeout_seconds))).cast("decimal(20,6)").cast("string"), F.lit(" seconds"))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
@@ -27,7 +27,8 @@ from .common import feed, keep_state_on_disk, new_run_dir, read_written, write_c
 VERDICT_COLUMNS = ("req_id", "wallet_id", "accepted", "reason", "amount", "balance_after")
 JUDGED = ("req_id long, wallet_id string, op string, owner string, user_known boolean, reason string, amount_c long, "
           "start_c long, ts_us long, expiry_us long, reference string")
-SPREAD = 1024  # groups for the requests that spend no reference
+NAMES = [column.split()[0] for column in JUDGED.split(", ")]
+SPREAD = 64  # groups for the requests that spend no reference
 
 
 def _whole(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
@@ -45,13 +46,16 @@ class SpentReferences(StatefulProcessor):
     def handleInitialState(self, key, initialState, timerValues) -> None:
         self.spent.update((True,))
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        data = _whole(rows)
-        spends, _ = key
-        if spends:
-            data.loc[int(not self.spent.exists()):, "reason"] = "duplicate_reference"
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        requests = [dict(zip(NAMES, row)) for row in rows]
+        fresh = key[0] and not self.spent.exists()
+        if key[0]:
+            requests.sort(key=lambda request: (request["ts_us"], request["req_id"]))
+            for request in requests[int(fresh):]:
+                request["reason"] = "duplicate_reference"
+        yield from (Row(**request) for request in requests)
+        if fresh:
             self.spent.update((True,))
-        yield data[[column.split()[0] for column in JUDGED.split(", ")]]
 
     def close(self) -> None:
         pass
@@ -85,7 +89,7 @@ def verdicts(t: Tables, api_requests: DataFrame) -> DataFrame:
     group = F.when(spends, F.col("reference")).otherwise(F.pmod(F.xxhash64("req_id"), F.lit(SPREAD)).cast("string"))
     requests = ledger.fold_input(pre, "reference", spends.alias("spends"), group.alias("group"))
     stored = t.transactions.filter("reference is not null").select(F.lit(True).alias("spends"), F.col("reference").alias("group")).distinct()
-    judged = requests.groupBy("spends", "group").transformWithStateInPandas(
+    judged = requests.groupBy("spends", "group").transformWithState(
         SpentReferences(), JUDGED, "append", "None", initialState=stored.groupBy("spends", "group"))
     wallet = F.coalesce("wallet_id", F.concat(F.lit("#"), F.pmod(F.xxhash64("req_id"), F.lit(SPREAD)).cast("string")))
     return ledger.fold_output(judged.withColumn("wallet", wallet).groupBy("wallet").transformWithStateInPandas(
