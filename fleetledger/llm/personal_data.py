@@ -243,6 +243,12 @@ def find_personal_data(documents: DataFrame, min_score: float = MIN_SCORE, spans
     return found.select("doc_id", F.filter(scored, lambda s: s["strict"] | (s["score"] >= min_score)).alias("spans"))
 
 
+def count_kind(spans: Column, kind: str) -> Column:
+    """Number of spans of one kind."""
+    # The function has one parameter only: Spark passes a second one the place in the array.
+    return F.size(F.filter(spans, lambda s: s["kind"] == KINDS.index(kind))).cast("long")
+
+
 def spans_text(spans: Column) -> Column:
     """Spans as text: kind:start:end, joined by commas."""
     names = F.array(*[F.lit(kind) for kind in KINDS])

@@ -91,8 +91,7 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in every document: counts and digest of the strict spans, and all spans."""
     found = personal_data.find_personal_data(_table(spark, root, "documents"))
     strict = F.filter("spans", lambda s: s["strict"])
-    counts = [F.size(F.filter(strict, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-              for k, kind in enumerate(personal_data.KINDS)]
+    counts = [personal_data.count_kind(strict, kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(personal_data.spans_text(strict), 256).alias("base_sha256"),
                         personal_data.spans_text(F.col("spans")).alias("spans"))
 

@@ -3,7 +3,7 @@
 import random
 import re
 
-from fleetledger.llm import personal_data
+from fleetledger.llm import personal_data, queries
 from fleetledger.llm.personal_data import KINDS, find_spans
 
 
@@ -62,6 +62,14 @@ def test_other_spellings_are_found_and_other_numbers_left(documents, prose):
     assert not any(out[k] for k in range(4, 300, 5))  # numbers with a wrong check digit
 
 
+def test_spans_are_counted_by_kind(spark, documents, scratch):
+    texts = ["1.2.3.4 and 5.6.7.8", "a@b.org, c@d.org, e@f.org", "4111 1111 1111 1111", "+49 30 1234567 or 9.9.9.9", None]
+    documents(list(enumerate(texts))).write.parquet(f"{scratch}/documents.parquet")
+    found = queries.personal_data_spans(spark, scratch).orderBy("doc_id").collect()
+    assert [(r.n_email, r.n_ip, r.n_card, r.n_phone) for r in found] == [
+        (0, 2, 0, 0), (3, 0, 0, 0), (0, 0, 1, 0), (0, 1, 0, 1), (0, 0, 0, 0)]
+
+
 def test_no_documents(documents):
     assert personal_data.find_personal_data(documents([])).count() == 0
     assert personal_data.find_personal_data(documents([(1, None)])).first().spans == []
