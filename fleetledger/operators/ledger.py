@@ -159,12 +159,25 @@ FOLD_SCHEMA = ("req_id long, ts_us long, op string, owner string, wallet_id stri
                "reason string, amount_c long, balance_after_c long, new_expiry_us long")
 
 
+def settle(op: str, amount: int, known: bool, ts: int, balance: int, expiry: int | None) -> tuple[str | None, int, int | None]:
+    """Apply one request to a wallet: why it is refused, the balance after it, and the expiry that it pays for."""
+    if op in ("deposit", "webhook"):
+        return None, balance + amount, None
+    if balance < amount:
+        return "insufficient_funds", balance, None
+    if op != "pay":
+        return None, balance - amount, None
+    if not known:
+        return "unknown_user", balance, None
+    start = expiry if expiry is not None and expiry > ts else ts
+    return None, balance - amount, start + SUBSCRIPTION_DAYS * MICROS_PER_DAY
+
+
 def fold_requests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Apply one sorted partition of wallet requests in order, carrying state across batches."""
     current = None
     balance = 0
     expiry = None
-    term = SUBSCRIPTION_DAYS * MICROS_PER_DAY
     for pdf in batches:
         n = len(pdf)
         accepted = [False] * n
@@ -192,21 +205,9 @@ def fold_requests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 balance = int(starts[i]) if starts[i] == starts[i] else 0
                 e0 = exp0[i]
                 expiry = int(e0) if e0 is not None and e0 == e0 else None
-            op = ops[i]
             if reason is None:
-                amt = int(amounts[i])
-                if op in ("deposit", "webhook"):
-                    balance += amt
-                elif balance < amt:
-                    reason = "insufficient_funds"
-                elif op == "pay" and not known[i]:
-                    reason = "unknown_user"
-                else:
-                    balance -= amt
-                    if op == "pay":
-                        t = int(ts[i])
-                        expiry = (expiry if expiry is not None and expiry > t else t) + term
-                        expiries[i] = expiry
+                reason, balance, expiries[i] = settle(ops[i], int(amounts[i]), known[i], int(ts[i]), balance, expiry)
+                expiry = expiry if expiries[i] is None else expiries[i]
             accepted[i] = reason is None
             reasons[i] = reason
             after[i] = balance

@@ -69,3 +69,10 @@ def test_a_batch_of_readings_writes_only_what_it_changed(spark, sf0001, scratch)
     readings.run(spark, scratch, f"{scratch}/run", files_per_batch=1)
     sizes = {r.batch: r["count"] for r in spark.read.parquet(f"{scratch}/run/state").groupBy("batch").count().collect()}
     assert sizes[0] > 0 and sizes.get(1, 0) == 0  # the second file repeats messages of the first
+
+
+def test_references_that_share_a_bucket_are_told_apart(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(ledger, "BUCKETS", 2)
+    found = ledger.stream_ledger(spark, sf0001)
+    _same(found, ledger_plans.replay_ledger(spark, sf0001))
+    assert found.filter("reason = 'duplicate_reference'").count() > 0
