@@ -1,7 +1,7 @@
 """Signs of faults: readings that break with a sensor's recent values, commands without effect.
 
-Both look at the neighbours of a row in time. Work is split by capability and day, so that one
-busy sensor spreads over many tasks; what a day needs from other days is carried over.
+Both look at the neighbours of a row in time. Work is split by time too, so that one busy sensor
+spreads over many tasks; what a part needs from other parts is carried over.
 """
 
 from __future__ import annotations
@@ -9,7 +9,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.ranking import global_rank
+from ..session import checkpoint_dir
+
 SMALLEST_JUMP = 0.001
+CHUNK_ROWS = 10_000
+
+
+def _with_neighbours(numbers: DataFrame, baseline: int) -> DataFrame:
+    """``numbers`` in chunks, each with the ``baseline`` rows before it; those have ``own`` false.
+
+    Chunks are equal parts of all rows in the order of capability and time, so neither a busy sensor nor
+    many silent ones make a chunk larger or add more than ``baseline`` rows to it.
+    """
+    size = max(CHUNK_ROWS, baseline)
+    order = [F.col("device_capability_id"), F.col("ts"), F.col("msg_id")]
+    place = F.col("place") - 1
+    home = F.floor(place / size)
+    needed = F.when(place % size >= size - baseline, F.array(home, home + 1)).otherwise(F.array(home))
+    checkpoint_dir(numbers.sparkSession)
+    # Stored first: sorting all rows reads them twice, and decoding them costs more than that.
+    stored = numbers.select("device_capability_id", "ts", "msg_id", "value").checkpoint()
+    return (global_rank(stored, order, "place")
+            .select("*", home.alias("home"), F.explode(needed).alias("chunk"))
+            .withColumn("own", F.col("chunk") == F.col("home")).drop("place", "home"))
 
 
 def anomalies(numbers: DataFrame, baseline: int = 30, least: int = 10, deviations: float = 3.0) -> DataFrame:
@@ -18,17 +41,8 @@ def anomalies(numbers: DataFrame, baseline: int = 30, least: int = 10, deviation
     Far means more than ``deviations`` standard deviations and more than ``SMALLEST_JUMP``.
     Numbers with fewer than ``least`` before them are not judged.
     """
-    rows = numbers.select("device_capability_id", F.to_date("ts").alias("day"), "ts", "msg_id", "value")
-    daily = Window.partitionBy("device_capability_id", "day")
-    newest = F.row_number().over(daily.orderBy(F.desc("ts"), F.desc("msg_id")))
-    tails = (rows.withColumn("newest", newest).filter(F.col("newest") <= baseline).groupBy("device_capability_id", "day")
-             .agg(F.sort_array(F.collect_list(F.struct("ts", "msg_id", "value"))).alias("tail")))
-    # Each earlier day has at least one number, so ``baseline`` days always suffice.
-    earlier_days = Window.partitionBy("device_capability_id").orderBy("day").rowsBetween(-baseline, -1)
-    carried = tails.withColumn("earlier", F.flatten(F.collect_list("tail").over(earlier_days))).select(
-        "device_capability_id", "day", F.inline(F.slice(F.reverse("earlier"), 1, baseline)))
-    before = daily.orderBy("ts", "msg_id").rowsBetween(-baseline, -1)
-    judged = rows.withColumn("own", F.lit(True)).unionByName(carried.withColumn("own", F.lit(False))).select(
+    before = Window.partitionBy("chunk", "device_capability_id").orderBy("ts", "msg_id").rowsBetween(-baseline, -1)
+    judged = _with_neighbours(numbers, baseline).select(
         "*", F.count("value").over(before).alias("known"), F.avg("value").over(before).alias("mean"),
         F.stddev_pop("value").over(before).alias("deviation"))
     far = F.abs(F.col("value") - F.col("mean")) > F.greatest(deviations * F.col("deviation"), F.lit(SMALLEST_JUMP))

@@ -4,6 +4,8 @@ import datetime as dt
 import random
 import statistics
 
+import pytest
+
 from fleetledger.operators import incidents
 
 START = dt.datetime(2025, 1, 1)
@@ -15,7 +17,17 @@ def history(seed, n=400):
             for k in range(n)]
 
 
-def test_anomalies_equal_a_plain_loop(spark):
+def test_sensors_with_a_reading_a_day_cost_no_copies(spark, monkeypatch):
+    monkeypatch.setattr(incidents, "CHUNK_ROWS", 1000)
+    rows = [(100 * c + day, c, START + dt.timedelta(days=day), 20.0) for c in range(50) for day in range(100)]
+    numbers = spark.createDataFrame(rows, "msg_id long, device_capability_id long, ts timestamp_ntz, value double")
+    chunks = incidents._with_neighbours(numbers, 30)
+    assert chunks.filter("own").count() == 5000 and chunks.count() <= 5000 + 5 * 30
+
+
+@pytest.mark.parametrize("chunk_rows", [30, 47, 10_000])
+def test_anomalies_equal_a_plain_loop(spark, monkeypatch, chunk_rows):
+    monkeypatch.setattr(incidents, "CHUNK_ROWS", chunk_rows)
     rows = history(1)
     wanted = set()
     for capability in range(3):
